@@ -62,3 +62,27 @@ def load_ratings(rating_lines: DataFrame) -> Loaded:
     ).filter(~F.col("skip"))
     return Loaded(parsed.filter(F.col("reason").isNull()).select("line_no", "uid", "pid", "score", "ts"),
                   parsed.filter(F.col("reason").isNotNull()).select("line_no", "line", "reason"))
+
+
+FEED_ID = ["feed_partition", "msg_offset"]
+RATING_EVENT_COLUMNS = ["feed_partition", "msg_offset", "log_time", "uid", "pid", "score", "ts"]
+
+
+def parse_rating_messages(feed: DataFrame, value_col: str = "value") -> DataFrame:
+    """Parse ``user|product|score|epoch_seconds`` messages; works on batch and streaming frames.
+
+    Adds the typed fields, ``skip`` for null or blank values and ``reason``
+    (null when valid).
+    """
+    reason, cols = parse_rating_fields(F.col(value_col), "\\|")
+    return feed.select("*", is_blank(F.col(value_col)).alias("skip"), reason.alias("reason"),
+                       *[c.alias(n) for n, c in cols.items()])
+
+
+def load_rating_events(feed: DataFrame) -> Loaded:
+    """Valid rating messages, each delivered message once, and the bad ones with a reason."""
+    parsed = parse_rating_messages(feed).filter(~F.col("skip"))
+    rows = parsed.filter(F.col("reason").isNull()).select(*RATING_EVENT_COLUMNS).dropDuplicates(FEED_ID)
+    rejects = (parsed.filter(F.col("reason").isNotNull())
+                     .select(*FEED_ID, "log_time", "value", "reason").dropDuplicates(FEED_ID))
+    return Loaded(rows, rejects)

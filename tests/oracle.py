@@ -25,12 +25,12 @@ def _norm(value, digits: int):
         if math.isnan(value):
             return "NaN"
         return round(value, digits)
-    if isinstance(value, (list, tuple)):
+    if isinstance(value, (list, tuple)) and not hasattr(value, "asDict"):
         return tuple(_norm(v, digits) for v in value)
+    if hasattr(value, "asDict"):
+        value = value.asDict()
     if isinstance(value, dict):
         return tuple(sorted((k, _norm(v, digits)) for k, v in value.items()))
-    if hasattr(value, "asDict"):
-        return tuple(_norm(v, digits) for v in value)
     return value
 
 
