@@ -7,7 +7,8 @@ above t shares a term in both vectors' prefixes. Candidate pairs therefore
 come from a self-join on prefix terms only, which keeps the commonest terms
 (placed last) out of the join, and every candidate is then scored exactly.
 Products with identical vectors are collapsed to one vector first and their
-mutual pairs (cosine 1) are added back at the end.
+mutual pairs (cosine 1) are added back at the end. The vector tables are
+checkpointed once, since every later step reads them.
 """
 
 from __future__ import annotations
@@ -65,9 +66,9 @@ def cosine_above(weights: DataFrame, threshold: float = 0.4, term: str = "term")
              .filter(F.col("u") != 0.0))
     # Collapse identical vectors: the vector's sorted entries name it.
     vectors = unit.groupBy("pid").agg(F.array_sort(F.collect_list(F.struct("term", "u"))).alias("entries"))
-    vectors = vectors.withColumn("vid", F.sha2(F.to_json("entries"), 256))
+    vectors = vectors.withColumn("vid", F.sha2(F.to_json("entries"), 256)).checkpoint(eager=True)
     members = vectors.select("vid", "pid")
-    distinct_vecs = vectors.groupBy("vid").agg(F.first("entries").alias("entries"))
+    distinct_vecs = vectors.groupBy("vid").agg(F.first("entries").alias("entries")).checkpoint(eager=True)
     entries = distinct_vecs.select("vid", F.inline("entries"))
     df = entries.groupBy("term").agg(F.count(F.lit(1)).alias("df"))
     ordered = entries.join(df, "term")
