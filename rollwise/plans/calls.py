@@ -90,6 +90,11 @@ def call_range_rejects_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return check_range_requests(read_table(spark, tables_dir, "call_ranges")).rejects
 
 
+def call_feed_rejects_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quarantine report: each bad, non-blank call message once, with its id and reason."""
+    return load_calls(read_table(spark, tables_dir, "call_feed")).rejects
+
+
 def call_store_balance_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How evenly the salt buckets spread each month's party calls."""
     return call_store_balance(call_store_rows(spark, tables_dir))
@@ -200,6 +205,21 @@ SELECT telephone, call_date, count(*) AS total_call, CAST(sum(duration) AS BIGIN
 FROM periods GROUP BY telephone, call_date
 """
 
+CALL_RANGE_REJECTS_SQL = r"""
+SELECT req_id, telephone, start_month, end_month,
+  CASE WHEN telephone IS NULL OR start_month IS NULL OR end_month IS NULL THEN 'missing telephone, start or end'
+       WHEN NOT regexp_matches(start_month, '^[0-9]{6}$') OR try_strptime(start_month || '01', '%Y%m%d') IS NULL
+         THEN 'start is not a yyyyMM month'
+       WHEN NOT regexp_matches(end_month, '^[0-9]{6}$') OR try_strptime(end_month || '01', '%Y%m%d') IS NULL
+         THEN 'end is not a yyyyMM month'
+       ELSE 'start is not before end' END AS reason
+FROM call_ranges
+WHERE NOT (telephone IS NOT NULL AND start_month IS NOT NULL AND end_month IS NOT NULL
+    AND regexp_matches(start_month, '^[0-9]{6}$') AND regexp_matches(end_month, '^[0-9]{6}$')
+    AND try_strptime(start_month || '01', '%Y%m%d') IS NOT NULL
+    AND try_strptime(end_month || '01', '%Y%m%d') IS NOT NULL AND start_month < end_month)
+"""
+
 LOAD_CONTACTS_SQL = r"""
 WITH l AS (
   SELECT line_no, line, strpos(line, chr(9)) AS tab FROM phone_book

@@ -105,13 +105,17 @@ def recommend_batch(batch_events: DataFrame, arrived: DataFrame, ratings: DataFr
                     like: float = 3.0) -> tuple[DataFrame, DataFrame]:
     """Lists for the users of one batch: ``(scored rows, nested lists incl. empty ones)``.
 
-    The trigger is each user's last-arriving event of the batch; recent
-    ratings and the rated set include every event that has arrived so far.
+    Every user with an event in the batch is re-ranked. The trigger is the
+    user's last-arriving event by ``(log_time, feed_partition, msg_offset)``
+    among all events received so far, which is the batch's last event for a
+    feed delivered in order, and stays right when an old message is
+    redelivered late. Recent ratings and the rated set also include every
+    event that has arrived so far.
     """
     users = batch_events.select("uid").distinct()
     mine = arrived.join(users, "uid", "left_semi")
     rated = ratings.select("uid", "pid").join(users, "uid", "left_semi").unionByName(mine.select("uid", "pid"))
-    cands = candidate_products(triggers(batch_events), sims, rated, n_candidates)
+    cands = candidate_products(triggers(mine), sims, rated, n_candidates)
     scored = score_candidates(cands, recent_ratings(mine, n_recent), sims, min_sim, like)
     return scored, nest_recommendations(scored, "uid", "pid", "score", keys=users)
 
