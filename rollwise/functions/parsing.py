@@ -12,14 +12,14 @@ import re
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Java-regex character-class bodies for the white space the loaders strip.
-SPACE_TAB_CR_LF = " \\t\\r\\n"
-SPACE_TAB_CR_LF_IDEOGRAPHIC = " \\t\\r\\n\\u3000"
+# White space the loaders strip from both ends of a field.
+SPACE_TAB_CR_LF = " \t\r\n"
+SPACE_TAB_CR_LF_IDEOGRAPHIC = " \t\r\n\u3000"
 
 
 def strip_chars(col: Column, chars: str) -> Column:
-    """Remove any of ``chars`` (a regex character-class body) at both ends."""
-    return F.regexp_replace(col, f"^[{chars}]+|[{chars}]+$", "")
+    """Remove any of the characters ``chars`` at both ends (``btrim``, no regular expression)."""
+    return F.btrim(col, F.lit(chars))
 
 
 def is_blank(col: Column, chars: str = SPACE_TAB_CR_LF) -> Column:
@@ -70,6 +70,14 @@ def strict_timestamp_ntz(text: Column, layout: str) -> Column:
     return F.when(text.rlike(regex) & second_ok, made)
 
 
+def digits_timestamp_ntz(digits: Column) -> Column:
+    """``yyyyMMddHHmmss`` digits (shape already checked) as a TIMESTAMP_NTZ, or null if not a real time."""
+    part = [F.substring(digits, start, width).cast("int")
+            for start, width in ((1, 4), (5, 2), (7, 2), (9, 2), (11, 2), (13, 2))]
+    made = F.try_make_timestamp_ntz(part[0], part[1], part[2], part[3], part[4], part[5].cast("decimal(16,6)"))
+    return F.when(part[5] <= 59, made)
+
+
 def epoch_seconds_to_ntz(seconds: Column) -> Column:
     """Epoch seconds as a UTC wall-clock TIMESTAMP_NTZ, whatever the session time zone."""
     return F.timestamp_add("SECOND", seconds, F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"))

@@ -12,16 +12,16 @@ from rollwise.operators.calls import (
 from rollwise.session import work_dir
 from rollwise.sources.calls import load_calls, load_contacts
 from rollwise.sources.sinks import replace_partitions, replace_table
-from rollwise.sources.tables import read_table
+from rollwise.sources.tables import read_table, spread
 
 
 def _calls(spark: SparkSession, tables_dir: str, distinct_messages: bool = False) -> DataFrame:
-    return load_calls(read_table(spark, tables_dir, "call_feed"), distinct_messages).rows
+    return load_calls(spread(read_table(spark, tables_dir, "call_feed")), distinct_messages).rows
 
 
 def load_calls_job(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """Typed calls, one row per delivered message; bad lines go to ``out/rejects``."""
-    loaded = load_calls(read_table(spark, tables_dir, "call_feed"))
+    loaded = load_calls(spread(read_table(spark, tables_dir, "call_feed")))
     if out:
         replace_table(loaded.rejects, f"{out}/rejects")
         replace_table(loaded.rows, f"{out}/calls")

@@ -434,3 +434,15 @@ g AS (SELECT uid, pid, avg(sim * rs) + ln(greatest(count(*) FILTER (WHERE rs > 3
 SELECT uid, pid, score, CAST(row_number() OVER (PARTITION BY uid ORDER BY score DESC, pid) AS INTEGER) AS rank
 FROM g
 """
+
+
+def factor_similar_approx_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Factor-similar product pairs found by LSH and verified exactly (recall near, not at, 100%)."""
+    from rollwise.operators.approx import factor_similar_approx
+    return factor_similar_approx(_factors(spark, tables_dir, "item_factors"), 0.7)
+
+
+def content_similar_approx_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tag-similar product pairs found by LSH and verified exactly (recall near, not at, 100%)."""
+    from rollwise.operators.approx import content_similar_approx
+    return content_similar_approx(tag_tfidf_exact(_products(spark, tables_dir)), 0.4)

@@ -55,6 +55,20 @@ def read_table(spark: SparkSession, tables_dir: str, name: str,
     return df.select(*columns) if columns else df
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Hash-spread ``df`` over the cluster's cores when its scan has fewer partitions than cores.
+
+    Parsing raw lines is CPU-bound; a small file scanned as one or two splits
+    would otherwise leave most cores idle. Hashing on the row's own columns is
+    deterministic under task retries without the sort a round-robin shuffle
+    needs. Large inputs already have enough splits and are returned unchanged.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores, *[F.col(c) for c in df.columns])
+
+
 def read_lines(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
     """Scan text files or folders by line: ``(line, source)`` with the file each line came from."""
     paths = [paths] if isinstance(paths, str) else list(paths)
