@@ -32,6 +32,20 @@ def java_string_hash_u32(text: Column) -> Column:
     )
 
 
+def fixed_length_hash_u32(text: Column, n: int) -> Column:
+    """The same unsigned hash for a string of exactly ``n`` UTF-16 units, unrolled.
+
+    Strings of another length, or holding surrogate pairs, fall back to the
+    general form, which only they pay for.
+    """
+    h = F.lit(0).cast("bigint")
+    for i in range(n):
+        h = h * 31 + F.ascii(F.substring(text, i + 1, 1)).cast("bigint")
+    bmp_only = F.octet_length(F.encode(text, "UTF-16BE")) == F.lit(2 * n)
+    return F.when((F.length(text) == n) & bmp_only, h.bitwiseAND(F.lit(_MASK32))).otherwise(
+        java_string_hash_u32(text))
+
+
 def java_string_hash(text: Column) -> Column:
     """The same hash as a signed 32-bit value (BIGINT)."""
     return (java_string_hash_u32(text) + F.lit(_TWO31)).bitwiseAND(F.lit(_MASK32)) - F.lit(_TWO31)
@@ -52,7 +66,7 @@ def with_salt_bucket(df: DataFrame, telephone: str, month: str, out: str = "buck
     the dividend's sign. Null or shorter-than-four phones go to bucket 0.
     """
     tel, mon = F.col(telephone), F.col(month)
-    x = java_string_hash_u32(F.substring(tel, -4, 4)).bitwiseXOR(java_string_hash_u32(mon))
+    x = fixed_length_hash_u32(F.substring(tel, -4, 4), 4).bitwiseXOR(fixed_length_hash_u32(mon, 6))
     short = tel.isNull() | (F.length(tel) < 4) | mon.isNull()
     staged = df.withColumn("_salt_x", F.when(~short, x))
     return staged.withColumn(out, F.coalesce(bucket_of_xor(F.col("_salt_x"), buckets), F.lit(0))).drop("_salt_x")

@@ -5,6 +5,7 @@ lists and factor similarity."""
 from __future__ import annotations
 
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -64,18 +65,26 @@ def rmse(actual: DataFrame, predicted: DataFrame) -> DataFrame:
 
 
 def tune_als(train: DataFrame, validation: DataFrame, ranks: Sequence[int] = (10, 20, 30, 40, 50),
-             regs: Sequence[float] = (0.01, 0.1, 0.5, 1.0), iterations: int = 20, seed: int = 0) -> DataFrame:
-    """Validation RMSE of every (rank, reg) fit; ``is_best`` marks the lowest (ties to lower rank, reg)."""
+             regs: Sequence[float] = (0.01, 0.1, 0.5, 1.0), iterations: int = 20, seed: int = 0,
+             parallelism: int = 4) -> DataFrame:
+    """Validation RMSE of every (rank, reg) fit; ``is_best`` marks the lowest (ties to lower rank, reg).
+
+    Fits are independent Spark jobs, so up to ``parallelism`` of them run at
+    once from a thread pool, as Spark's own validation estimators do. Only the
+    20 one-row error summaries reach the driver.
+    """
     spark = train.sparkSession
     train = train.select("uid", "pid", "score").persist()
     validation = validation.select("uid", "pid", "score").persist()
-    results = []
-    for rank in ranks:
-        for reg in regs:
-            model = fit_als(train, rank, iterations, reg, seed)
-            scored = model.transform(validation)
-            row = rmse(validation, scored).first()
-            results.append((int(rank), float(reg), row["rmse"]))
+
+    def evaluate(setting: tuple[int, float]) -> tuple[int, float, float | None]:
+        rank, reg = setting
+        model = fit_als(train, rank, iterations, reg, seed)
+        return int(rank), float(reg), rmse(validation, model.transform(validation)).first()["rmse"]
+
+    grid = [(r, g) for r in ranks for g in regs]
+    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+        results = list(pool.map(evaluate, grid))
     train.unpersist()
     validation.unpersist()
     valid = [r for r in results if r[2] is not None]

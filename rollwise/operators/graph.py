@@ -24,6 +24,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rollwise.sources.sinks import committed_attempt, list_children, publish
+
 MODES = ("coded", "standard")
 
 
@@ -73,15 +75,24 @@ def initial_ranks(graph: LinkGraph, value: float = 1.0) -> DataFrame:
     return graph.nodes.select("node", F.lit(value).cast("double").alias("rank"))
 
 
-def pagerank_step(graph: LinkGraph, ranks: DataFrame, d: float = 0.85) -> DataFrame:
-    """One damped update of ``ranks`` (``node, rank``) over ``graph``."""
-    with_flag = graph.nodes.join(ranks, "node", "left").select(
-        "node", "has_out", F.coalesce("rank", F.lit(0.0)).alias("rank"))
-    sums = with_flag.agg(
-        F.sum(F.when(F.col("has_out"), F.col("rank")).otherwise(0.0)).alias("s"),
-        F.sum(F.when(~F.col("has_out"), F.col("rank")).otherwise(0.0)).alias("d"),
-    ).first()
-    s, dangling = (sums["s"] or 0.0), (sums["d"] or 0.0)
+def _sum_columns():
+    return [F.sum(F.when(F.col("has_out"), F.col("rank")).otherwise(0.0)).alias("s"),
+            F.sum(F.when(~F.col("has_out"), F.col("rank")).otherwise(0.0)).alias("d")]
+
+
+def rank_sums(graph: LinkGraph, ranks: DataFrame) -> tuple[float, float]:
+    """Summed rank of nodes with out-links and of nodes without, as one-row aggregate."""
+    row = graph.nodes.join(ranks, "node").agg(*_sum_columns()).first()
+    return (row["s"] or 0.0), (row["d"] or 0.0)
+
+
+def pagerank_step(graph: LinkGraph, ranks: DataFrame, d: float = 0.85,
+                  sums: tuple[float, float] | None = None) -> DataFrame:
+    """One damped update of ``ranks`` (``node, rank``) over ``graph``.
+
+    ``sums`` are the ranks' ``rank_sums`` when the caller already has them.
+    """
+    s, dangling = sums if sums is not None else rank_sums(graph, ranks)
     base = (1 - d) * s / graph.n_nodes + (dangling / graph.n_nodes if graph.mode == "standard" else 0.0)
     contrib = (graph.links.join(ranks.select(F.col("node").alias("src"), "rank"), "src")
                           .groupBy("dst").agg(F.sum(F.col("rank") / F.col("out_degree")).alias("_in")))
@@ -102,42 +113,33 @@ def ranks_text(ranks: DataFrame) -> DataFrame:
 
 
 class RoundStore:
-    """Finished rounds of an iteration, kept as Parquet folders ``round=NNNN``.
+    """Finished rounds of an iteration, published as versions labelled by round number.
 
-    A folder counts only once its ``_SUCCESS`` marker exists, so a round cut
-    short by a failure is recomputed. Without a folder the ranks are
-    checkpointed into the session's checkpoint folder instead.
+    A round counts only once a committed attempt exists, so a round cut short
+    by a failure is recomputed into a new attempt folder and nothing is
+    deleted. Without a folder the ranks are checkpointed into the session's
+    checkpoint folder instead.
     """
 
     def __init__(self, spark: SparkSession, path: str | None):
         self.spark, self.path = spark, path.rstrip("/") if path else None
 
-    def _fs_path(self, p: str):
-        jvm = self.spark.sparkContext._jvm
-        hpath = jvm.org.apache.hadoop.fs.Path(p)
-        return hpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), hpath
-
     def last_round(self) -> int:
         if not self.path:
             return 0
-        fs, root = self._fs_path(self.path)
-        if not fs.exists(root):
-            return 0
-        done = [0]
-        for status in fs.listStatus(root):
-            name = status.getPath().getName()
-            if name.startswith("round=") and fs.exists(status.getPath().suffix("/_SUCCESS")):
-                done.append(int(name.split("=")[1]))
-        return max(done)
+        done = [int(name.split("=")[1]) for name in list_children(self.spark, self.path, "v=")
+                if committed_attempt(self.spark, f"{self.path}/{name}")]
+        return max(done, default=0)
 
     def load(self, k: int) -> DataFrame:
-        return self.spark.read.schema("node BIGINT, rank DOUBLE").parquet(f"{self.path}/round={k:04d}")
+        path = committed_attempt(self.spark, f"{self.path}/v={k:04d}")
+        return self.spark.read.schema("node BIGINT, rank DOUBLE").parquet(path)
 
     def save(self, k: int, ranks: DataFrame) -> DataFrame:
         if not self.path:
             return ranks.checkpoint(eager=True)
-        ranks.write.mode("overwrite").parquet(f"{self.path}/round={k:04d}")
-        return self.load(k)
+        return self.spark.read.schema("node BIGINT, rank DOUBLE").parquet(
+            publish(lambda w, p: w.parquet(p), ranks, self.path, label=f"{k:04d}"))
 
 
 def pagerank(edges: DataFrame, iterations: int = 15, d: float = 0.85, mode: str = "coded",
@@ -169,14 +171,16 @@ def pagerank_converged(edges: DataFrame, tol: float = 1e-4, max_iter: int = 100,
     graph = prepare_graph(edges, "standard")
     store = RoundStore(edges.sparkSession, state_dir)
     ranks, rounds = initial_ranks(graph), 0
+    sums = (float(graph.nodes.filter("has_out").count()), float(graph.nodes.filter("not has_out").count()))
     while rounds < max_iter:
         rounds += 1
-        new = store.save(rounds, pagerank_step(graph, ranks, d))
-        delta = (new.join(ranks.withColumnRenamed("rank", "_old"), "node")
-                    .agg(F.avg(F.abs(F.col("rank") - F.col("_old"))).alias("mean"),
-                         F.avg((F.abs(F.col("rank") - F.col("_old")) < tol).cast("double")).alias("share"))
+        new = store.save(rounds, pagerank_step(graph, ranks, d, sums))
+        change = F.abs(F.col("rank") - F.col("_old"))
+        stats = (new.join(ranks.withColumnRenamed("rank", "_old"), "node").join(graph.nodes, "node")
+                    .agg(*_sum_columns(), F.avg(change).alias("mean"),
+                         F.avg((change < tol).cast("double")).alias("share"))
                     .first())
-        ranks = new
-        if delta["mean"] < tol or (stable_share is not None and delta["share"] >= stable_share):
+        ranks, sums = new, ((stats["s"] or 0.0), (stats["d"] or 0.0))
+        if stats["mean"] < tol or (stable_share is not None and stats["share"] >= stable_share):
             break
     return normalize_ranks(ranks).withColumn("iterations", F.lit(rounds))

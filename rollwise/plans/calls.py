@@ -11,7 +11,7 @@ from rollwise.operators.calls import (
 )
 from rollwise.session import work_dir
 from rollwise.sources.calls import load_calls, load_contacts
-from rollwise.sources.sinks import replace_partitions, replace_table
+from rollwise.sources.sinks import read_partition_versions, replace_partitions, replace_table
 from rollwise.sources.tables import read_table, spread
 
 
@@ -52,16 +52,17 @@ def call_store_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return with_store_layout(calls_by_party(dedupe_calls(_calls(spark, tables_dir))))
 
 
-def write_call_store(rows: DataFrame, path: str) -> None:
-    """Write the store partitioned by month and bucket, replacing only the months written."""
-    replace_partitions(rows.select(*STORE_COLUMNS), path, ["month", "bucket"], sort_by=["telephone", "call_time"])
+def write_call_store(rows: DataFrame, path: str) -> str:
+    """Publish the store partitioned by month and bucket; it replaces only the months it holds."""
+    return replace_partitions(rows.select(*STORE_COLUMNS), path, ["month", "bucket"],
+                              sort_by=["telephone", "call_time"])
 
 
 def read_call_store(spark: SparkSession, path: str) -> DataFrame:
     """Read the call store back with its declared column types (``month`` stays text)."""
     schema = ("telephone STRING, peer STRING, call_time TIMESTAMP_NTZ, duration BIGINT, is_caller INT, "
               "month STRING, bucket INT")
-    return spark.read.schema(schema).parquet(path)
+    return read_partition_versions(spark, path, schema, "month")
 
 
 def call_store_buckets_job(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
@@ -109,8 +110,7 @@ def call_summary_job(spark: SparkSession, tables_dir: str, out: str | None = Non
     """
     summary = call_summary(dedupe_calls(_calls(spark, tables_dir)))
     if out:
-        replace_table(summary, out, cluster_by=["telephone", "call_date"])
-        return spark.read.parquet(out)
+        return spark.read.parquet(replace_table(summary, out, cluster_by=["telephone", "call_date"]))
     return summary
 
 

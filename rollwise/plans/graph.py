@@ -10,7 +10,7 @@ from rollwise.operators.graph import (
 )
 from rollwise.session import work_dir
 from rollwise.sources.graph import load_graph
-from rollwise.sources.sinks import replace_table
+from rollwise.sources.sinks import publish, replace_table
 from rollwise.sources.tables import read_table
 
 
@@ -47,7 +47,7 @@ def _ranks_job(spark, tables_dir, mode, out, state_dir):
     ranks = pagerank(_edges(spark, tables_dir), 15, 0.85, mode,
                      state_dir=state_dir or work_dir(spark, f"pagerank-{mode}"))
     if out:
-        ranks_text(ranks).coalesce(1).write.mode("overwrite").text(out)
+        publish(lambda w, p: w.text(p), ranks_text(ranks).coalesce(1), out)
     return ranks
 
 

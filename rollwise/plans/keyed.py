@@ -17,15 +17,15 @@ def _changes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def write_cell_version(cells: DataFrame, changes: DataFrame, base: str) -> str:
-    """Write ``cells`` as the table version named by the newest change applied.
+    """Publish ``cells`` as the table version named by the newest change applied.
 
-    A replay of the same changes names the same version and overwrites it with
-    identical rows, so replays leave the table unchanged. Returns the path.
+    A replay of the same changes names the same version, which is already
+    committed and kept as it is, so replays leave the table unchanged.
+    Returns the version's folder.
     """
-    version = changes.agg(F.max("seq")).first()[0]
-    path = f"{base}/version={version if version is not None else -1}"
-    replace_table(cells, path, cluster_by=["row_key"])
-    return path
+    newest = changes.agg(F.max("seq")).first()[0]
+    label = f"{(newest if newest is not None else -1) + 1:020d}"
+    return replace_table(cells, base, cluster_by=["row_key"], label=label)
 
 
 def upsert_cells_job(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:

@@ -39,8 +39,7 @@ def _factors(spark, tables_dir, name):
 
 def _write(df: DataFrame, out: str | None, cluster_by=()) -> DataFrame:
     if out:
-        replace_table(df, out, cluster_by=cluster_by)
-        return df.sparkSession.read.parquet(out)
+        return df.sparkSession.read.parquet(replace_table(df, out, cluster_by=cluster_by))
     return df
 
 
@@ -197,10 +196,10 @@ def fit_als_job(spark: SparkSession, tables_dir: str, model_path: str | None = N
     model = fit_als(ratings, 10, 20, 0.01, 0)
     users, items = model_factors(model)
     path = model_path or work_dir(spark, "als-model")
-    replace_table(users, f"{path}/user_factors", cluster_by=["uid"])
-    replace_table(items, f"{path}/item_factors", cluster_by=["pid"])
+    user_path = replace_table(users, f"{path}/user_factors", cluster_by=["uid"])
+    item_path = replace_table(items, f"{path}/item_factors", cluster_by=["pid"])
     return predict_scores(ratings.select("uid", "pid").distinct(),
-                          spark.read.parquet(f"{path}/user_factors"), spark.read.parquet(f"{path}/item_factors"))
+                          spark.read.parquet(user_path), spark.read.parquet(item_path))
 
 
 def tune_als_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -218,15 +217,15 @@ def offline_recommend_job(spark: SparkSession, tables_dir: str, out: str | None
     model = fit_als(ratings, 10, 20, 0.01, 0)
     users, items = model_factors(model)
     base = out or work_dir(spark, "offline-recommend")
-    replace_table(users, f"{base}/user_factors", cluster_by=["uid"])
-    replace_table(items, f"{base}/item_factors", cluster_by=["pid"])
-    users, items = spark.read.parquet(f"{base}/user_factors"), spark.read.parquet(f"{base}/item_factors")
+    users = spark.read.parquet(replace_table(users, f"{base}/user_factors", cluster_by=["uid"]))
+    items = spark.read.parquet(replace_table(items, f"{base}/item_factors", cluster_by=["pid"]))
     rated_items = items.join(ratings.select(F.col("pid").alias("pid")).distinct(), "pid", "left_semi")
     recs = user_recommendations(users, rated_items, 20, 0.0)
-    replace_table(nest_recommendations(recs, "uid", "pid", "score"), f"{base}/user_recs", cluster_by=["uid"])
+    user_recs = replace_table(nest_recommendations(recs, "uid", "pid", "score"), f"{base}/user_recs",
+                              cluster_by=["uid"])
     sims = factor_similar(items, 0.7)
     replace_table(nest_recommendations(sims, "pid", "other_pid", "sim"), f"{base}/product_recs", cluster_by=["pid"])
-    return spark.read.parquet(f"{base}/user_recs")
+    return spark.read.parquet(user_recs)
 
 
 # Live re-ranking in batch form

@@ -8,7 +8,7 @@ from rollwise.operators.timeseries import (
     daily_max, monthly_top_days, monthly_top_values, sort_readings, top_values_text,
 )
 from rollwise.sources.readings import load_readings
-from rollwise.sources.sinks import replace_table
+from rollwise.sources.sinks import publish, replace_table
 from rollwise.sources.tables import read_table
 
 
@@ -39,15 +39,15 @@ def monthly_top_values_job(spark: SparkSession, tables_dir: str, out: str | None
     """The two highest distinct values of each month with their earliest day; ``out`` gets the text form."""
     top = monthly_top_values(_readings(spark, tables_dir), 2)
     if out:
-        top_values_text(top).write.mode("overwrite").text(out)
+        publish(lambda w, p: w.text(p), top_values_text(top), out)
     return top
 
 
 def sort_readings_job(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
-    """All readings grouped by year, sorted by date and temperature descending; ``out`` gets one file per year."""
+    """All readings grouped by year, sorted by date and temperature descending; ``out`` gets one folder per year."""
     ordered = sort_readings(_readings(spark, tables_dir))
     if out:
-        ordered.write.mode("overwrite").partitionBy("year").parquet(out)
+        publish(lambda w, p: w.partitionBy("year").parquet(p), ordered, out)
     return ordered
 
 

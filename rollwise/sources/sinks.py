@@ -1,41 +1,124 @@
 """Writers for job outputs.
 
-Every writer replaces what it owns instead of appending, so reruns and replays
-are harmless. Table writers can cluster rows by lookup columns (a range
-shuffle plus a sort within partitions), which gives Parquet row groups tight
-min/max statistics for later point lookups.
+Outputs are published, never overwritten: each write goes to a new folder
+``<target>/v=<label>/a=<attempt>`` and readers take the newest version that
+has a committed attempt (a ``_SUCCESS`` marker). Replacing a table therefore
+means publishing a newer version; earlier versions stay until an operator
+expires them, and nothing the caller named is ever deleted. A write whose
+label is derived from its input (such as the newest change applied) is
+skipped when that version is already committed, so a replay changes nothing.
+
+Table writers can cluster rows by lookup columns (a range shuffle plus a sort
+within partitions), which gives Parquet row groups tight min/max statistics
+for later point lookups.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import time
+import uuid
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 
-def write_delimited(df: DataFrame, path: str, sep: str = "\t", columns: Sequence[str | Column] | None = None,
-                    mode: str = "overwrite") -> None:
-    """Write rows as ``sep``-joined text lines, replacing earlier output at ``path``."""
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
+
+
+def list_children(spark: SparkSession, path: str, prefix: str) -> list[str]:
+    """Names of the sub-folders of ``path`` starting with ``prefix`` (empty if ``path`` is missing)."""
+    fs, root = _fs(spark, path)
+    if not fs.exists(root):
+        return []
+    return sorted(s.getPath().getName() for s in fs.listStatus(root)
+                  if s.isDirectory() and s.getPath().getName().startswith(prefix))
+
+
+def committed_attempt(spark: SparkSession, version_path: str) -> str | None:
+    """A committed attempt folder of one version, or None."""
+    for name in list_children(spark, version_path, "a="):
+        fs, p = _fs(spark, f"{version_path}/{name}/_SUCCESS")
+        if fs.exists(p):
+            return f"{version_path}/{name}"
+    return None
+
+
+def time_label() -> str:
+    """A version label that sorts after every label made earlier."""
+    return f"{time.time_ns():020d}"
+
+
+def publish(write: Callable[[DataFrameWriter, str], None], df: DataFrame, target: str,
+            label: str | None = None) -> str:
+    """Write ``df`` as a new version of ``target`` and return the committed folder.
+
+    ``write(writer, path)`` performs the save; the path is always a new folder.
+    With an explicit ``label`` an already committed version is kept as it is.
+    """
+    label = label or time_label()
+    version = f"{target}/v={label}"
+    existing = committed_attempt(df.sparkSession, version)
+    if existing:
+        return existing
+    path = f"{version}/a={uuid.uuid4().hex[:12]}"
+    write(df.write.mode("errorifexists"), path)
+    return path
+
+
+def latest_version(spark: SparkSession, target: str) -> str | None:
+    """The committed folder of the newest version of ``target``, or None."""
+    for name in reversed(list_children(spark, target, "v=")):
+        found = committed_attempt(spark, f"{target}/{name}")
+        if found:
+            return found
+    return None
+
+
+def read_latest(spark: SparkSession, target: str, fmt: str = "parquet", schema: str | None = None) -> DataFrame:
+    """Read the newest committed version of ``target``."""
+    path = latest_version(spark, target)
+    if path is None:
+        raise FileNotFoundError(f"no committed version under {target}")
+    reader = spark.read.format(fmt)
+    if schema:
+        reader = reader.schema(schema)
+    return reader.load(path)
+
+
+def write_delimited(df: DataFrame, path: str, sep: str = "\t",
+                    columns: Sequence[str | Column] | None = None, label: str | None = None) -> str:
+    """Publish rows as ``sep``-joined text lines; returns the version folder."""
     cols = [F.col(c) if isinstance(c, str) else c for c in (columns or df.columns)]
-    df.select(F.concat_ws(sep, *[c.cast("string") for c in cols]).alias("value")).write.mode(mode).text(path)
+    lines = df.select(F.concat_ws(sep, *[c.cast("string") for c in cols]).alias("value"))
+    return publish(lambda w, p: w.text(p), lines, path, label)
 
 
 def replace_table(df: DataFrame, path: str, cluster_by: Sequence[str] = (),
-                  partition_by: Sequence[str] = (), fmt: str = "parquet") -> None:
-    """Replace the table at ``path``; ``cluster_by`` range-partitions and sorts rows for lookups."""
+                  partition_by: Sequence[str] = (), fmt: str = "parquet", label: str | None = None) -> str:
+    """Publish ``df`` as the newest version of the table at ``path``; returns the version folder.
+
+    ``cluster_by`` range-partitions and sorts rows for lookups.
+    """
     out = df
     if cluster_by:
         out = out.repartitionByRange(*cluster_by).sortWithinPartitions(*cluster_by)
-    writer = out.write.mode("overwrite").format(fmt)
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.save(path)
+
+    def save(writer: DataFrameWriter, target: str) -> None:
+        writer = writer.format(fmt)
+        if partition_by:
+            writer = writer.partitionBy(*partition_by)
+        writer.save(target)
+
+    return publish(save, out, path, label)
 
 
 def replace_partitions(df: DataFrame, path: str, partition_by: Sequence[str],
-                       sort_by: Sequence[str] = (), fmt: str = "parquet") -> None:
-    """Overwrite only the partitions of ``path`` that ``df`` holds rows for.
+                       sort_by: Sequence[str] = (), fmt: str = "parquet") -> str:
+    """Publish a version holding the partitions ``df`` has rows for; see ``read_partition_versions``.
 
     Rows are rebalanced on the partition columns (AQE splits a hot partition
     across several writers and merges small ones), then sorted within each
@@ -44,8 +127,33 @@ def replace_partitions(df: DataFrame, path: str, partition_by: Sequence[str],
     out = df.hint("rebalance", *partition_by)
     if sort_by:
         out = out.sortWithinPartitions(*partition_by, *sort_by)
-    (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        .format(fmt).partitionBy(*partition_by).save(path))
+    return publish(lambda w, p: w.format(fmt).partitionBy(*partition_by).save(p), out, path)
+
+
+def read_partition_versions(spark: SparkSession, path: str, schema: str, first_level: str,
+                            fmt: str = "parquet") -> DataFrame:
+    """Read a table published by ``replace_partitions``, newest version per first-level partition.
+
+    A later version replaces the partitions it holds (for example the months it
+    wrote) and leaves the others as earlier versions had them.
+    """
+    chosen: dict[str, str] = {}
+    for name in list_children(spark, path, "v="):
+        attempt = committed_attempt(spark, f"{path}/{name}")
+        if attempt:
+            for part in list_children(spark, attempt, f"{first_level}="):
+                chosen[part] = attempt
+    by_version: dict[str, list[str]] = {}
+    for part, attempt in chosen.items():
+        by_version.setdefault(attempt, []).append(f"{attempt}/{part}")
+    frames = [spark.read.format(fmt).schema(schema).option("basePath", attempt).load(parts)
+              for attempt, parts in sorted(by_version.items())]
+    if not frames:
+        return spark.createDataFrame([], schema)
+    result = frames[0]
+    for frame in frames[1:]:
+        result = result.unionByName(frame)
+    return result
 
 
 def write_jdbc(df: DataFrame, url: str, table: str, mode: str = "append",
@@ -53,9 +161,9 @@ def write_jdbc(df: DataFrame, url: str, table: str, mode: str = "append",
                column_types: str | None = None) -> None:
     """Write rows through a JDBC connection in batches.
 
-    Errors propagate and fail the job. ``mode='overwrite'`` with
-    ``truncate=true`` keeps the table definition (and so a database-assigned
-    id column) while replacing its rows, so a rerun never duplicates them.
+    Errors propagate and fail the job. ``mode='overwrite'`` uses truncation,
+    which keeps the table definition (and so a database-assigned id column)
+    while replacing its rows, so a rerun never duplicates them.
     """
     writer = df.write.mode(mode).option("batchsize", str(batchsize))
     if mode == "overwrite":

@@ -15,6 +15,7 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 from rollwise.operators.live import candidate_products, recent_ratings, score_candidates, triggers
 from rollwise.operators.nesting import REC_TYPE, nest_recommendations
 from rollwise.sources.catalog import FEED_ID, RATING_EVENT_COLUMNS, parse_rating_messages
+from rollwise.sources.sinks import replace_table
 from rollwise.streaming.common import read_batches, resolve_latest, start_batches, write_batch
 
 EVENT_SCHEMA = ("feed_partition INT, msg_offset BIGINT, log_time TIMESTAMP_NTZ, uid INT, pid INT, "
@@ -147,10 +148,8 @@ def read_latest_lists(spark: SparkSession, lists: str) -> DataFrame:
 
 
 def compact_lists(spark: SparkSession, lists: str, new_path: str) -> DataFrame:
-    """Write the resolved lists as a new compact table version at ``new_path``."""
-    read_latest_lists(spark, lists).repartitionByRange("uid").sortWithinPartitions("uid") \
-        .write.mode("overwrite").parquet(new_path)
-    return spark.read.parquet(new_path)
+    """Publish the resolved lists as a new compact table version under ``new_path``."""
+    return spark.read.parquet(replace_table(read_latest_lists(spark, lists), new_path, cluster_by=["uid"]))
 
 
 def lists_as_rows(lists: DataFrame) -> DataFrame:
