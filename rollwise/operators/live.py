@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rollwise.functions.ranking import latest_per_key, top_k_per_group
+from rollwise.functions.ranking import latest_per_key, rank_rows, top_k_per_group
 
 ARRIVAL = ["log_time", "feed_partition", "msg_offset"]
 
@@ -56,5 +56,5 @@ def score_candidates(candidates: DataFrame, recent: DataFrame, sims: DataFrame,
         F.count_if(F.col("r_score") <= like).alias("_low"),
     ).select("uid", "pid", (F.col("_base") + F.log(F.greatest("_high", F.lit(1)))
                             - F.log(F.greatest("_low", F.lit(1)))).alias("score"))
-    return top_k_per_group(scored, ["uid"], [F.desc("score"), F.asc("pid")], 1 << 30).select(
-        "uid", "pid", "score", "rank")
+    return scored.select("uid", "pid", "score",
+                         rank_rows(["uid"], [F.desc("score"), F.asc("pid")]).alias("rank"))
