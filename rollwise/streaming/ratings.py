@@ -19,7 +19,13 @@ from rollwise.sources.sinks import replace_table
 from rollwise.streaming.common import read_batches, resolve_latest, start_batches, write_batch
 
 EVENT_SCHEMA = ("feed_partition INT, msg_offset BIGINT, log_time TIMESTAMP_NTZ, uid INT, pid INT, "
-                "score DOUBLE, ts TIMESTAMP_NTZ")
+                "score DOUBLE, ts TIMESTAMP_NTZ, user_bucket INT")
+# Stored events are partitioned by a hash of the user, so a batch reads only its users' buckets.
+USER_BUCKETS = 64
+
+
+def _with_user_bucket(events: DataFrame) -> DataFrame:
+    return events.withColumn("user_bucket", F.pmod(F.xxhash64("uid"), F.lit(USER_BUCKETS)).cast("int"))
 LISTS_SCHEMA = f"uid INT, recs {REC_TYPE}"
 RECENT_SCHEMA = "uid INT, recent array<struct<pid:int,score:double>>"
 
@@ -42,15 +48,21 @@ def store_rating_events(feed: DataFrame, events: str, quarantine: str, checkpoin
                         trigger: dict | None = None) -> StreamingQuery:
     """Persist valid events (one row per message per batch) and quarantine bad ones."""
     def handle(batch: DataFrame, batch_id: int) -> None:
-        write_batch(_batch_events(batch, quarantine, batch_id), events, batch_id)
+        write_batch(_with_user_bucket(_batch_events(batch, quarantine, batch_id)), events, batch_id, ("user_bucket",))
 
     return start_batches(feed, handle, checkpoint, trigger)
 
 
-def read_events(spark: SparkSession, events: str, before: int | None = None) -> DataFrame:
-    """Stored events, each message once even if delivered in several batches."""
+def read_events(spark: SparkSession, events: str, before: int | None = None,
+                buckets: list[int] | None = None) -> DataFrame:
+    """Stored events, each message once even if delivered in several batches.
+
+    ``buckets`` limits the read to those user buckets (a partition filter).
+    """
     rows = read_batches(spark, events, EVENT_SCHEMA, before)
-    return rows.drop("batch_id").dropDuplicates(FEED_ID)
+    if buckets is not None:
+        rows = rows.filter(F.col("user_bucket").isin(buckets))
+    return rows.drop("batch_id", "user_bucket").dropDuplicates(FEED_ID)
 
 
 def track_recent_ratings(events: DataFrame, n: int = 20) -> DataFrame:
@@ -131,12 +143,14 @@ def stream_recommendations(feed: DataFrame, ratings: DataFrame, sims: DataFrame,
     """
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        current = _batch_events(batch, quarantine, batch_id).persist()
-        write_batch(current, events, batch_id)
-        arrived = read_events(spark, events, before=batch_id + 1)
+        stored = _with_user_bucket(_batch_events(batch, quarantine, batch_id)).persist()
+        write_batch(stored, events, batch_id, ("user_bucket",))
+        buckets = [r.user_bucket for r in stored.select("user_bucket").distinct().collect()]
+        arrived = read_events(spark, events, before=batch_id + 1, buckets=buckets)
+        current = stored.drop("user_bucket")
         _, nested = recommend_batch(current, arrived, ratings, sims)
         write_batch(nested, lists, batch_id)
-        current.unpersist()
+        stored.unpersist()
 
     return start_batches(feed, handle, checkpoint, trigger)
 
