@@ -21,7 +21,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from rollwise.sources.sinks import committed_attempt, list_children, publish
@@ -87,17 +87,31 @@ def rank_sums(graph: LinkGraph, ranks: DataFrame) -> tuple[float, float]:
 
 
 def pagerank_step(graph: LinkGraph, ranks: DataFrame, d: float = 0.85,
-                  sums: tuple[float, float] | None = None) -> DataFrame:
+                  sums: tuple[float, float] | None = None, observation: Observation | None = None,
+                  previous: DataFrame | None = None, tol: float = 0.0) -> DataFrame:
     """One damped update of ``ranks`` (``node, rank``) over ``graph``.
 
     ``sums`` are the ranks' ``rank_sums`` when the caller already has them.
+    With ``observation``, the new ranks' own sums (``s``, ``d``) are collected
+    while the result is written, so the next round needs no separate pass;
+    with ``previous`` as well, so are the mean absolute change (``mean``) and
+    the share of nodes that changed by less than ``tol`` (``share``).
     """
     s, dangling = sums if sums is not None else rank_sums(graph, ranks)
     base = (1 - d) * s / graph.n_nodes + (dangling / graph.n_nodes if graph.mode == "standard" else 0.0)
     contrib = (graph.links.join(ranks.select(F.col("node").alias("src"), "rank"), "src")
                           .groupBy("dst").agg(F.sum(F.col("rank") / F.col("out_degree")).alias("_in")))
-    return (graph.nodes.join(contrib.withColumnRenamed("dst", "node"), "node", "left")
-                       .select("node", (F.lit(base) + F.lit(d) * F.coalesce("_in", F.lit(0.0))).alias("rank")))
+    new = (graph.nodes.join(contrib.withColumnRenamed("dst", "node"), "node", "left")
+                      .select("node", "has_out",
+                              (F.lit(base) + F.lit(d) * F.coalesce("_in", F.lit(0.0))).alias("rank")))
+    if observation is not None:
+        metrics = _sum_columns()
+        if previous is not None:
+            new = new.join(previous.select("node", F.col("rank").alias("_old")), "node")
+            change = F.abs(F.col("rank") - F.col("_old"))
+            metrics += [F.avg(change).alias("mean"), F.avg((change < tol).cast("double")).alias("share")]
+        new = new.observe(observation, *metrics)
+    return new.select("node", "rank")
 
 
 def normalize_ranks(ranks: DataFrame) -> DataFrame:
@@ -135,11 +149,23 @@ class RoundStore:
         path = committed_attempt(self.spark, f"{self.path}/v={k:04d}")
         return self.spark.read.schema("node BIGINT, rank DOUBLE").parquet(path)
 
-    def save(self, k: int, ranks: DataFrame) -> DataFrame:
+    def save(self, k: int, ranks: DataFrame) -> tuple[DataFrame, bool]:
+        """Keep round ``k``; returns the stored ranks and whether this call computed them."""
         if not self.path:
-            return ranks.checkpoint(eager=True)
-        return self.spark.read.schema("node BIGINT, rank DOUBLE").parquet(
-            publish(lambda w, p: w.parquet(p), ranks, self.path, label=f"{k:04d}"))
+            return ranks.checkpoint(eager=True), True
+        if committed_attempt(self.spark, f"{self.path}/v={k:04d}"):
+            return self.load(k), False
+        path = publish(lambda w, p: w.parquet(p), ranks, self.path, label=f"{k:04d}")
+        return self.spark.read.schema("node BIGINT, rank DOUBLE").parquet(path), True
+
+
+def _initial_sums(graph: LinkGraph) -> tuple[float, float]:
+    with_out = graph.nodes.filter("has_out").count()
+    return float(with_out), float(graph.n_nodes - with_out)
+
+
+def _observed(obs: Observation, wrote: bool, fallback) -> dict:
+    return obs.get if wrote else fallback()
 
 
 def pagerank(edges: DataFrame, iterations: int = 15, d: float = 0.85, mode: str = "coded",
@@ -148,16 +174,25 @@ def pagerank(edges: DataFrame, iterations: int = 15, d: float = 0.85, mode: str
 
     With ``state_dir`` each finished round is saved there and a rerun with the
     same folder resumes after the last saved round; use a new folder for a
-    fresh run so no earlier state leaks in.
+    fresh run so no earlier state leaks in. Each round is one write job: the
+    sums the next round needs are observed while it is written.
     """
     graph = prepare_graph(edges, mode)
     store = RoundStore(edges.sparkSession, state_dir)
     start = store.last_round()
-    ranks = store.load(start) if start else (init if init is not None else initial_ranks(graph))
+    if start:
+        ranks = store.load(start)
+        sums = rank_sums(graph, ranks)
+    elif init is not None:
+        ranks, sums = init, rank_sums(graph, init)
+    else:
+        ranks, sums = initial_ranks(graph), _initial_sums(graph)
     for k in range(start + 1, iterations + 1):
-        ranks = store.save(k, pagerank_step(graph, ranks, d))
-    result = normalize_ranks(ranks)
-    return result
+        obs = Observation(f"pagerank-round-{k}")
+        ranks, wrote = store.save(k, pagerank_step(graph, ranks, d, sums, obs))
+        got = _observed(obs, wrote, lambda: dict(zip(("s", "d"), rank_sums(graph, ranks))))
+        sums = ((got["s"] or 0.0), (got["d"] or 0.0))
+    return normalize_ranks(ranks)
 
 
 def pagerank_converged(edges: DataFrame, tol: float = 1e-4, max_iter: int = 100, d: float = 0.85,
@@ -166,20 +201,26 @@ def pagerank_converged(edges: DataFrame, tol: float = 1e-4, max_iter: int = 100,
 
     Changes are measured on unnormalised ranks (mean 1). With
     ``stable_share``, iteration also stops once that share of nodes changed by
-    less than ``tol``. Adds ``iterations``, the number of rounds run.
+    less than ``tol``. Adds ``iterations``, the number of rounds run. The next
+    round's sums and the stopping statistics are observed while each round is
+    written.
     """
     graph = prepare_graph(edges, "standard")
     store = RoundStore(edges.sparkSession, state_dir)
-    ranks, rounds = initial_ranks(graph), 0
-    sums = (float(graph.nodes.filter("has_out").count()), float(graph.nodes.filter("not has_out").count()))
+    ranks, rounds, sums = initial_ranks(graph), 0, _initial_sums(graph)
     while rounds < max_iter:
         rounds += 1
-        new = store.save(rounds, pagerank_step(graph, ranks, d, sums))
-        change = F.abs(F.col("rank") - F.col("_old"))
-        stats = (new.join(ranks.withColumnRenamed("rank", "_old"), "node").join(graph.nodes, "node")
-                    .agg(*_sum_columns(), F.avg(change).alias("mean"),
-                         F.avg((change < tol).cast("double")).alias("share"))
-                    .first())
+        obs = Observation(f"pagerank-converge-{rounds}")
+        new, wrote = store.save(rounds, pagerank_step(graph, ranks, d, sums, obs, previous=ranks, tol=tol))
+
+        def recompute(new=new, old=ranks):
+            change = F.abs(F.col("rank") - F.col("_old"))
+            row = (new.join(old.withColumnRenamed("rank", "_old"), "node").join(graph.nodes, "node")
+                      .agg(*_sum_columns(), F.avg(change).alias("mean"),
+                           F.avg((change < tol).cast("double")).alias("share")).first())
+            return row.asDict()
+
+        stats = _observed(obs, wrote, recompute)
         ranks, sums = new, ((stats["s"] or 0.0), (stats["d"] or 0.0))
         if stats["mean"] < tol or (stable_share is not None and stats["share"] >= stable_share):
             break
