@@ -11,7 +11,7 @@ from rollwise.operators.calls import (
 )
 from rollwise.session import work_dir
 from rollwise.sources.calls import load_calls, load_contacts
-from rollwise.sources.sinks import read_partition_versions, replace_partitions, replace_table
+from rollwise.sources.sinks import read_partition_versions, replace_partitions, replace_table, write_jdbc
 from rollwise.sources.tables import read_table, spread
 
 
@@ -114,6 +114,23 @@ def call_summary_job(spark: SparkSession, tables_dir: str, out: str | None = Non
     return summary
 
 
+def call_summary_to_database_job(spark: SparkSession, tables_dir: str, url: str, table: str,
+                                 properties: dict[str, str] | None = None, mode: str = "overwrite",
+                                 batchsize: int = 10_000) -> DataFrame:
+    """Deliver the call summary to a relational table through JDBC and read it back.
+
+    The target table is created beforehand with a database-assigned id column
+    (identity or auto-increment) plus ``telephone``, ``call_date``,
+    ``total_call`` and ``total_duration``; only those four are written, so the
+    database assigns the ids. ``mode='overwrite'`` truncates instead of
+    dropping, which keeps that definition and means a rerun leaves the same
+    rows rather than twice as many. Write errors fail the job.
+    """
+    summary = call_summary(dedupe_calls(_calls(spark, tables_dir)))
+    write_jdbc(summary, url, table, mode=mode, properties=properties, batchsize=batchsize)
+    return spark.read.jdbc(url, table, properties=properties or {})
+
+
 # Plain-SQL statements of the same results over the raw tables.
 
 LOAD_CALLS_SQL = r"""
