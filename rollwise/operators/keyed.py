@@ -62,14 +62,17 @@ def cell_row_view(cells: DataFrame) -> DataFrame:
     )
 
 
-def replay_cell_calls(changes: DataFrame) -> DataFrame:
+def replay_cell_calls(changes: DataFrame, bucket: str = "minute") -> DataFrame:
     """Answer each recorded get with the cells its row held just before that get.
 
     Every get and every row delete is replicated to the cells its row ever
-    had; then, per cell and in ``(ts, seq)`` order, a running window carries
-    the newest put and the newest delete seen so far. A get sees a cell when
-    that put exists and is newer than that delete. This is an ordered scan per
-    cell instead of a join of every get with every earlier write.
+    had. Each cell's timeline is then cut into time buckets (``date_trunc`` of
+    the write time, which keeps ``(ts, seq)`` order): a small aggregate per
+    (cell, bucket) carries the newest put and delete of all earlier buckets
+    forward, and a running window inside each (cell, bucket) adds what came
+    before the get within its own bucket. A get sees a cell when that put
+    exists and is newer than that delete. A cell written very often is spread
+    over its buckets instead of being sorted whole in one task.
     """
     puts = _puts(changes)
     cells_of_row = puts.select(*CELL_KEY).distinct()
@@ -79,14 +82,23 @@ def replay_cell_calls(changes: DataFrame) -> DataFrame:
         events = events.unionByName(
             side.join(cells_of_row, "row_key").select(
                 *CELL_KEY, "ts", "seq", F.lit(kind).alias("kind"), F.lit(None).cast("string").alias("cell_value")))
-    upto = (Window.partitionBy(*CELL_KEY).orderBy("ts", "seq")
-                  .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     put_struct = F.struct(F.col("ts").alias("ts"), F.col("seq").alias("seq"), F.col("cell_value").alias("v"))
-    scanned = events.select(
-        *CELL_KEY, "seq", "kind",
-        F.max(F.when(F.col("kind") == "put", put_struct)).over(upto).alias("_put"),
-        F.max(F.when(F.col("kind") == "delete", _write_order())).over(upto).alias("_del"),
-    ).filter(F.col("kind") == "get")
+    last_put = F.max(F.when(F.col("kind") == "put", put_struct))
+    last_del = F.max(F.when(F.col("kind") == "delete", _write_order()))
+    events = events.withColumn("_b", F.date_trunc(bucket, "ts"))
+    per_bucket = events.groupBy(*CELL_KEY, "_b").agg(last_put.alias("_bp"), last_del.alias("_bd"))
+    earlier = (Window.partitionBy(*CELL_KEY).orderBy("_b")
+                     .rowsBetween(Window.unboundedPreceding, -1))
+    carried = per_bucket.select(*CELL_KEY, "_b", F.max("_bp").over(earlier).alias("_cp"),
+                                F.max("_bd").over(earlier).alias("_cd"))
+    upto = (Window.partitionBy(*CELL_KEY, "_b").orderBy("ts", "seq")
+                  .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    scanned = (events.select(*CELL_KEY, "_b", "seq", "kind", last_put.over(upto).alias("_put"),
+                             last_del.over(upto).alias("_del"))
+                     .filter(F.col("kind") == "get")
+                     .join(carried, [*CELL_KEY, "_b"])
+                     .select(*CELL_KEY, "seq", F.greatest("_put", "_cp").alias("_put"),
+                             F.greatest("_del", "_cd").alias("_del")))
     visible = scanned.filter(F.col("_put").isNotNull() & (
         F.col("_del").isNull() | (F.struct(F.col("_put.ts"), F.col("_put.seq")) > F.col("_del"))))
     return visible.select(F.col("seq").alias("get_seq"), "row_key", "family", "qualifier",

@@ -301,3 +301,18 @@ def test_split_is_reproducible_and_partition_independent(spark):
     assert a == b
     share = sum(v == "validation" for v in a.values()) / len(a)
     assert abs(share - 0.2) < 0.01
+
+
+def test_replay_carries_writes_across_time_buckets(spark):
+    t = dt.datetime(2026, 12, 1)
+    m = dt.timedelta(minutes=1)
+    rows = [(1, "r", "cf", "a", "1", t, "put"),
+            (2, "r", None, None, None, t + 2 * m, "get"),          # sees a=1 from an earlier minute
+            (3, "r", None, None, None, t + 3 * m, "delete_row"),
+            (4, "r", None, None, None, t + 4 * m, "get"),          # sees nothing
+            (5, "r", "cf", "b", "2", t + 5 * m, "put"),
+            (6, "r", None, None, None, t + 9 * m, "get"),          # sees b=2 only
+            (7, "r", "cf", "a", "3", t + 9 * m, "put"),            # same minute, after the get
+            (8, "r", None, None, None, t + 20 * m, "get")]         # sees a=3 and b=2
+    got = {(r.get_seq, r.qualifier, r.cell_value) for r in K.replay_cell_calls(spark.createDataFrame(rows, CELLS)).collect()}
+    assert got == {(2, "a", "1"), (6, "b", "2"), (8, "a", "3"), (8, "b", "2")}
