@@ -38,9 +38,12 @@ def pagerank_step_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return pagerank_step(graph, initial_ranks(graph), 0.85)
 
 
-def normalize_ranks_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The one-step ranks scaled to sum to one."""
-    return normalize_ranks(pagerank_step_job(spark, tables_dir))
+def normalize_ranks_job(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
+    """The one-step ranks scaled to sum to one; ``out`` gets ``node TAB rank`` lines (six decimals, half-even)."""
+    ranks = normalize_ranks(pagerank_step_job(spark, tables_dir))
+    if out:
+        publish(lambda w, p: w.text(p), ranks_text(ranks).coalesce(1), out)
+    return ranks
 
 
 def _ranks_job(spark, tables_dir, mode, out, state_dir):
