@@ -6,7 +6,6 @@ All rows here are made up for the tests.
 from __future__ import annotations
 
 import datetime as dt
-import math
 
 import numpy as np
 import pytest
