@@ -33,10 +33,10 @@ def map_texts(docs: DataFrame, text: str, keep: Sequence[str], new: str,
     """Add columns computed in Python from whole texts.
 
     ``make()`` runs once per task and returns a function from a list of UTF-8
-    texts (null as empty), and one list for each column of ``also``, to a dict of equally
-    long columns, which ``new`` declares as DDL. There is one row out per row in,
-    unless the dict has ``row``: the position of the text that each row is for.
-    Only ``keep`` and the new columns are returned.
+    texts (null as empty), and one list for each column of ``also``, to a dict of
+    equally long columns, which ``new`` declares as DDL. There is one row out per
+    row in, unless the dict has ``row``: the position of the text that each row is
+    for. Only ``keep`` and the new columns are returned.
     """
     source = docs.select(*[F.col(c).alias(f"k{i}") for i, c in enumerate(keep)],
                          *[F.col(c).alias(f"a{i}") for i, c in enumerate(also)], F.col(text).alias("body"))

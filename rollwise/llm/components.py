@@ -13,14 +13,18 @@ from pyspark.sql import functions as F
 from rollwise.llm.common import Workspace
 
 
-def _star(edges: DataFrame, large: bool) -> DataFrame:
-    """``edges`` are ``(src, dst)`` with ``src < dst``. Minima are combined before the shuffle, so hubs are cheap."""
+def _star(edges: DataFrame, large: bool, ws: Workspace, name: str) -> DataFrame:
+    """``edges`` are ``(src, dst)`` with ``src < dst``.
+
+    Minima are combined before the shuffle and stored, so that Spark can split
+    a hub's edges over several tasks when they are joined.
+    """
     if large:
         both = edges.unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-        least = both.groupBy("src").agg(F.least(F.min("dst"), F.col("src")).alias("root"))
+        least = ws.save(both.groupBy("src").agg(F.least(F.min("dst"), F.col("src")).alias("root")), name)
         moved = edges.join(least, "src").select(F.col("root").alias("src"), "dst")
     else:
-        least = edges.groupBy("dst").agg(F.min("src").alias("root"))
+        least = ws.save(edges.groupBy("dst").agg(F.min("src").alias("root")), name)
         moved = edges.join(least, "dst")
         moved = moved.select(F.col("root").alias("src"), F.col("src").alias("dst")).unionByName(
             least.select(F.col("root").alias("src"), "dst"))
@@ -41,7 +45,8 @@ def connected_components(edges: DataFrame, ws: Workspace) -> DataFrame:
         if summary == state or not summary[0]:
             break
         state, step = summary, step + 1
-        after = ws.save(_star(_star(now, large=True), large=False), f"edges-{step}")
+        large = ws.save(_star(now, True, ws, f"large-minima-{step}"), f"large-{step}")
+        after = ws.save(_star(large, False, ws, f"small-minima-{step}"), f"edges-{step}")
         ws.drop(f"edges-{step - 1}")
         now = after
     return (now.select(F.col("dst").alias("node"), F.col("src").alias("component"))

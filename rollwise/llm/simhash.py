@@ -62,7 +62,7 @@ def close_pairs(classes: DataFrame, max_distance: int, ws: Workspace) -> DataFra
     """
     keyed = classes.select("fingerprint", "rep", F.explode(block_keys(F.col("fingerprint"), max_distance)).alias("key"))
     keyed = ws.save(keyed.select("fingerprint", "rep", "key.blocks", "key.bits"), "keys")
-    sizes = keyed.groupBy("blocks", "bits").count().where("count > 1")
+    sizes = ws.save(keyed.groupBy("blocks", "bits").count().where("count > 1"), "key-sizes")
     few, many = sizes.where(F.col("count") <= CROWD), sizes.where(F.col("count") > CROWD)
     near = F.bit_count(F.col("a.fingerprint").bitwiseXOR(F.col("b.fingerprint"))) <= max_distance
     ordered = F.col("a.fingerprint") < F.col("b.fingerprint")
@@ -98,6 +98,6 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
                                   "id", "text", shingle), "fingerprints")
     classes = ws.save(marked.groupBy("fingerprint").agg(F.min("id").alias("rep")).where("rep IS NOT NULL"), "classes")
     linked = connected_components(close_pairs(classes, max_distance, ws), ws)
-    components = (classes.join(linked, classes.rep == linked.node, "left")
-                  .select("fingerprint", F.coalesce("component", "rep").alias("component_id")))
+    components = ws.save(classes.join(linked, classes.rep == linked.node, "left")
+                         .select("fingerprint", F.coalesce("component", "rep").alias("component_id")), "components")
     return marked.join(components, "fingerprint", "left").select(F.col("id").alias(id_col), "fingerprint", "component_id")

@@ -12,13 +12,13 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollwise.llm.common import map_texts
+from rollwise.llm.common import Workspace, map_texts
 from rollwise.llm.piece_encoding import ChunkTable, default_model
 
 CACHE = "content BINARY, version STRING, n_tokens BIGINT"
 
 
-def tokenizer_version(spark: SparkSession, model_path: str) -> str:
+def tokenizer_version(model_path: str) -> str:
     """Digest of the tokenizer's model file."""
     with open(model_path, "rb") as f:
         return hashlib.sha256(f.read()).hexdigest()
@@ -59,13 +59,15 @@ def token_counts(docs: DataFrame, cache: str, id_col: str = "doc_id", text_col:
     columns are not carried.
     """
     spark, path = docs.sparkSession, model_path or default_model()
-    version = tokenizer_version(spark, path)
+    version = tokenizer_version(path)
     content = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     keyed = content.withColumn("content", F.unhex(F.sha2("text", 256)))
     known = read_cache(spark, cache, version)
+    ws = Workspace(spark, "token-counts")
+    hits = ws.save(keyed.select("content").distinct().join(known, "content"), "hits")
     misses = keyed.select("content", "text").dropDuplicates(["content"]).join(known, "content", "left_anti")
-    (count_pieces(misses, path).select("content", F.lit(version).alias("version"), "n_tokens")
-     .write.mode("append").parquet(cache))
+    counted = ws.save(count_pieces(misses, path), "counted")
+    (counted.select("content", F.lit(version).alias("version"), "n_tokens").write.mode("append").parquet(cache))
     sizes = keyed.select("id", "content", F.octet_length("text").cast("bigint").alias("n_bytes"))
-    return (sizes.join(read_cache(spark, cache, version), "content", "left")
+    return (sizes.join(hits.unionByName(counted), "content", "left")
             .select(F.col("id").alias(id_col), "n_bytes", "n_tokens"))
