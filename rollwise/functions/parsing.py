@@ -29,13 +29,13 @@ def is_blank(col: Column, chars: str = SPACE_TAB_CR_LF) -> Column:
 
 def int_or_null(text: Column, signed: bool = True) -> Column:
     """The 32-bit integer written in ``text`` (digits only), or null."""
-    pattern = "^-?[0-9]+$" if signed else "^[0-9]+$"
+    pattern = r"^-?[0-9]+\z" if signed else r"^[0-9]+\z"
     return F.when(text.rlike(pattern), text.try_cast("int"))
 
 
 def long_or_null(text: Column, signed: bool = True) -> Column:
     """The 64-bit integer written in ``text`` (digits only), or null."""
-    pattern = "^-?[0-9]+$" if signed else "^[0-9]+$"
+    pattern = r"^-?[0-9]+\z" if signed else r"^[0-9]+\z"
     return F.when(text.rlike(pattern), text.try_cast("bigint"))
 
 
@@ -59,7 +59,7 @@ def strict_timestamp_ntz(text: Column, layout: str) -> Column:
         else:
             regex += re.escape(layout[i])
             i += 1
-    regex += "$"
+    regex += r"\z"  # unlike $, not before a final line break
     part = {f: F.regexp_extract(text, regex, n + 1).cast("int") for n, f in enumerate(order)}
     made = F.try_make_timestamp_ntz(
         part.get("yyyy", F.lit(1970)), part.get("MM", F.lit(1)), part.get("dd", F.lit(1)),

@@ -38,8 +38,12 @@ def als_estimator(rank: int = 10, iterations: int = 20, reg: float = 0.01, seed:
 
 
 def fit_als(ratings: DataFrame, rank: int = 10, iterations: int = 20, reg: float = 0.01, seed: int = 0):
-    """Explicit-feedback matrix factorisation of ``(uid, pid, score)`` by alternating least squares."""
-    return als_estimator(rank, iterations, reg, seed).fit(ratings.select("uid", "pid", "score"))
+    """Explicit-feedback matrix factorisation of ``(uid, pid, score)`` by alternating least squares.
+
+    Users and products are cut into as many blocks as the cluster runs tasks, ten at least.
+    """
+    blocks = max(10, ratings.sparkSession.sparkContext.defaultParallelism)
+    return als_estimator(rank, iterations, reg, seed).setNumBlocks(blocks).fit(ratings.select("uid", "pid", "score"))
 
 
 def model_factors(model) -> tuple[DataFrame, DataFrame]:
@@ -80,7 +84,8 @@ def tune_als(train: DataFrame, validation: DataFrame, ranks: Sequence[int] = (10
     def evaluate(setting: tuple[int, float]) -> tuple[int, float, float | None]:
         rank, reg = setting
         model = fit_als(train, rank, iterations, reg, seed)
-        return int(rank), float(reg), rmse(validation, model.transform(validation)).first()["rmse"]
+        error = F.col("score") - F.col("prediction")  # of each row: a pair may be rated more than once
+        return int(rank), float(reg), model.transform(validation).agg(F.sqrt(F.avg(error * error))).first()[0]
 
     grid = [(r, g) for r in ranks for g in regs]
     with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:

@@ -9,8 +9,8 @@ without. ``mode='coded'`` counts repeated links in ``out_degree`` (but sums each
 distinct link once) and lets rank without out-links vanish; ``mode='standard'``
 counts distinct links and spreads D evenly, so no rank is lost.
 
-Links are cached hash-partitioned by source, so each round shuffles only the
-small rank table to meet them; the sum by target aggregates partially on the
+Links are cached hash-partitioned by source, heavy sources in several parts, so
+each round shuffles only the small rank table to meet them; the sum by target aggregates partially on the
 map side, so a portal page with a huge in-degree is pre-summed per task. S, D
 and N are one-row aggregates read back as numbers. Round results are written
 to a state folder (or checkpointed), which cuts the lineage and lets a
@@ -27,14 +27,15 @@ from pyspark.sql import functions as F
 from rollwise.sources.sinks import committed_attempt, list_children, publish
 
 MODES = ("coded", "standard")
+PART_LINKS = 100_000  # links of one source that are kept together
 
 
 @dataclass
 class LinkGraph:
     """A prepared edge list: distinct links with their source's out-degree, and every node."""
 
-    links: DataFrame   # src, dst, out_degree
-    nodes: DataFrame   # node, has_out
+    links: DataFrame   # src, part, dst, out_degree
+    nodes: DataFrame   # node, has_out, parts
     n_nodes: int
     mode: str
 
@@ -43,20 +44,26 @@ class LinkGraph:
         self.nodes.unpersist()
 
 
-def prepare_graph(edges: DataFrame, mode: str = "coded", partitions: int | None = None) -> LinkGraph:
-    """Distinct links, out-degrees (rows or distinct links, by ``mode``) and the node set."""
+def prepare_graph(edges: DataFrame, mode: str = "coded", keep: bool = False) -> LinkGraph:
+    """Distinct links, out-degrees (rows or distinct links, by ``mode``) and the node set.
+
+    ``keep`` caches them for several rounds, until the graph is released.
+    """
     if mode not in MODES:
         raise ValueError(f"mode must be one of {MODES}")
     pairs = edges.select("src", "dst")
     distinct_links = pairs.distinct()
     counted = pairs if mode == "coded" else distinct_links
     degree = counted.groupBy("src").agg(F.count(F.lit(1)).alias("out_degree"))
-    parts = partitions or int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    links = distinct_links.join(degree, "src").repartition(parts, "src").persist()
+    parts = F.ceil(F.col("out_degree") / PART_LINKS).cast("int")
+    links = (distinct_links.join(degree, "src")
+             .select("src", F.pmod(F.xxhash64("dst"), parts).cast("int").alias("part"), "dst", "out_degree"))
     node_ids = pairs.select(F.col("src").alias("node")).union(pairs.select(F.col("dst").alias("node"))).distinct()
-    nodes = (node_ids.join(degree.select(F.col("src").alias("node"), F.lit(True).alias("has_out")), "node", "left")
-                     .select("node", F.coalesce("has_out", F.lit(False)).alias("has_out"))
-                     .repartition(parts, "node").persist())
+    nodes = (node_ids.join(degree.select(F.col("src").alias("node"), parts.alias("parts")), "node", "left")
+                     .select("node", F.col("parts").isNotNull().alias("has_out"), F.coalesce("parts", F.lit(0)).alias("parts")))
+    if keep:
+        count = int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        links, nodes = links.repartition(count, "src", "part").persist(), nodes.repartition(count, "node").persist()
     return LinkGraph(links, nodes, nodes.count(), mode)
 
 
@@ -99,7 +106,9 @@ def pagerank_step(graph: LinkGraph, ranks: DataFrame, d: float = 0.85,
     """
     s, dangling = sums if sums is not None else rank_sums(graph, ranks)
     base = (1 - d) * s / graph.n_nodes + (dangling / graph.n_nodes if graph.mode == "standard" else 0.0)
-    contrib = (graph.links.join(ranks.select(F.col("node").alias("src"), "rank"), "src")
+    sent = (graph.nodes.where("has_out").join(ranks, "node")
+                 .select(F.col("node").alias("src"), "rank", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part")))
+    contrib = (graph.links.join(sent, ["src", "part"])
                           .groupBy("dst").agg(F.sum(F.col("rank") / F.col("out_degree")).alias("_in")))
     new = (graph.nodes.join(contrib.withColumnRenamed("dst", "node"), "node", "left")
                       .select("node", "has_out",
@@ -173,13 +182,13 @@ def pagerank(edges: DataFrame, iterations: int = 15, d: float = 0.85, mode: str
     """``iterations`` damped rounds from ``init`` (rank 1 on every node by default), then normalised.
 
     With ``state_dir`` each finished round is saved there and a rerun with the
-    same folder resumes after the last saved round; use a new folder for a
-    fresh run so no earlier state leaks in. Each round is one write job: the
+    same folder resumes after the last saved round, or returns the round asked
+    for if it is saved; use a new folder for a fresh run so no earlier state leaks in. Each round is one write job: the
     sums the next round needs are observed while it is written.
     """
-    graph = prepare_graph(edges, mode)
+    graph = prepare_graph(edges, mode, keep=True)
     store = RoundStore(edges.sparkSession, state_dir)
-    start = store.last_round()
+    start = min(store.last_round(), iterations)
     if start:
         ranks = store.load(start)
         sums = rank_sums(graph, ranks)
@@ -192,7 +201,9 @@ def pagerank(edges: DataFrame, iterations: int = 15, d: float = 0.85, mode: str
         ranks, wrote = store.save(k, pagerank_step(graph, ranks, d, sums, obs))
         got = _observed(obs, wrote, lambda: dict(zip(("s", "d"), rank_sums(graph, ranks))))
         sums = ((got["s"] or 0.0), (got["d"] or 0.0))
-    return normalize_ranks(ranks)
+    result = normalize_ranks(ranks)
+    graph.release()
+    return result
 
 
 def pagerank_converged(edges: DataFrame, tol: float = 1e-4, max_iter: int = 100, d: float = 0.85,
@@ -205,7 +216,7 @@ def pagerank_converged(edges: DataFrame, tol: float = 1e-4, max_iter: int = 100,
     round's sums and the stopping statistics are observed while each round is
     written.
     """
-    graph = prepare_graph(edges, "standard")
+    graph = prepare_graph(edges, "standard", keep=True)
     store = RoundStore(edges.sparkSession, state_dir)
     ranks, rounds, sums = initial_ranks(graph), 0, _initial_sums(graph)
     while rounds < max_iter:
@@ -224,4 +235,6 @@ def pagerank_converged(edges: DataFrame, tol: float = 1e-4, max_iter: int = 100,
         ranks, sums = new, ((stats["s"] or 0.0), (stats["d"] or 0.0))
         if stats["mean"] < tol or (stable_share is not None and stats["share"] >= stable_share):
             break
-    return normalize_ranks(ranks).withColumn("iterations", F.lit(rounds))
+    result = normalize_ranks(ranks).withColumn("iterations", F.lit(rounds))
+    graph.release()
+    return result

@@ -62,12 +62,12 @@ def cell_row_view(cells: DataFrame) -> DataFrame:
     )
 
 
-def replay_cell_calls(changes: DataFrame, bucket: str = "minute") -> DataFrame:
+def replay_cell_calls(changes: DataFrame) -> DataFrame:
     """Answer each recorded get with the cells its row held just before that get.
 
     Every get and every row delete is replicated to the cells its row ever
-    had. Each cell's timeline is then cut into time buckets (``date_trunc`` of
-    the write time, which keeps ``(ts, seq)`` order): a small aggregate per
+    had. Each cell's timeline is then cut into minutes (of the write time as
+    written, in no time zone, which keeps ``(ts, seq)`` order): a small aggregate per
     (cell, bucket) carries the newest put and delete of all earlier buckets
     forward, and a running window inside each (cell, bucket) adds what came
     before the get within its own bucket. A get sees a cell when that put
@@ -85,7 +85,7 @@ def replay_cell_calls(changes: DataFrame, bucket: str = "minute") -> DataFrame:
     put_struct = F.struct(F.col("ts").alias("ts"), F.col("seq").alias("seq"), F.col("cell_value").alias("v"))
     last_put = F.max(F.when(F.col("kind") == "put", put_struct))
     last_del = F.max(F.when(F.col("kind") == "delete", _write_order()))
-    events = events.withColumn("_b", F.date_trunc(bucket, "ts"))
+    events = events.withColumn("_b", F.substring(F.col("ts").cast("string"), 1, 16))
     per_bucket = events.groupBy(*CELL_KEY, "_b").agg(last_put.alias("_bp"), last_del.alias("_bd"))
     earlier = (Window.partitionBy(*CELL_KEY).orderBy("_b")
                      .rowsBetween(Window.unboundedPreceding, -1))

@@ -11,17 +11,19 @@ from rollwise.operators.calls import (
 )
 from rollwise.session import work_dir
 from rollwise.sources.calls import load_calls, load_contacts
-from rollwise.sources.sinks import read_partition_versions, replace_partitions, replace_table, write_jdbc
-from rollwise.sources.tables import read_table, spread
+from rollwise.sources.sinks import (
+    latest_version, read_partition_versions, replace_partitions, replace_table, write_jdbc,
+)
+from rollwise.sources.tables import read_table
 
 
 def _calls(spark: SparkSession, tables_dir: str, distinct_messages: bool = False) -> DataFrame:
-    return load_calls(spread(read_table(spark, tables_dir, "call_feed")), distinct_messages).rows
+    return load_calls(read_table(spark, tables_dir, "call_feed"), distinct_messages).rows
 
 
 def load_calls_job(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """Typed calls, one row per delivered message; bad lines go to ``out/rejects``."""
-    loaded = load_calls(spread(read_table(spark, tables_dir, "call_feed")))
+    loaded = load_calls(read_table(spark, tables_dir, "call_feed"))
     if out:
         replace_table(loaded.rejects, f"{out}/rejects")
         replace_table(loaded.rows, f"{out}/calls")
@@ -74,16 +76,21 @@ def call_store_buckets_job(spark: SparkSession, tables_dir: str, out: str | None
     return rows
 
 
-def calls_in_range_job(spark: SparkSession, tables_dir: str, store_path: str | None = None) -> DataFrame:
-    """Answer every call range request from the stored call store.
+def calls_in_range_job(spark: SparkSession, tables_dir: str, store_path: str | None = None,
+                       out: str | None = None) -> DataFrame:
+    """Answer every call range request from the call store; refused requests go to ``out/rejects``.
 
-    The store is written first (to ``store_path`` or a new working folder) so
-    that each request reads only the month and bucket partitions it needs.
+    A store at ``store_path`` is read as it is. Where there is none yet, it is
+    written first (to a new working folder without a path), so that each
+    request reads only the month and bucket partitions it needs.
     """
     path = store_path or work_dir(spark, "call-store")
-    write_call_store(call_store_rows(spark, tables_dir), path)
-    requests = read_table(spark, tables_dir, "call_ranges")
-    return calls_in_range(read_call_store(spark, path), requests).rows
+    if latest_version(spark, path) is None:
+        write_call_store(call_store_rows(spark, tables_dir), path)
+    answered = calls_in_range(read_call_store(spark, path), read_table(spark, tables_dir, "call_ranges"))
+    if out:
+        replace_table(answered.rejects, f"{out}/rejects")
+    return answered.rows
 
 
 def call_range_rejects_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -42,7 +42,7 @@ def normalize_ranks_job(spark: SparkSession, tables_dir: str, out: str | None =
     """The one-step ranks scaled to sum to one; ``out`` gets ``node TAB rank`` lines (six decimals, half-even)."""
     ranks = normalize_ranks(pagerank_step_job(spark, tables_dir))
     if out:
-        publish(lambda w, p: w.text(p), ranks_text(ranks).coalesce(1), out)
+        publish(lambda w, p: w.text(p), ranks_text(ranks), out)
     return ranks
 
 
@@ -50,7 +50,7 @@ def _ranks_job(spark, tables_dir, mode, out, state_dir):
     ranks = pagerank(_edges(spark, tables_dir), 15, 0.85, mode,
                      state_dir=state_dir or work_dir(spark, f"pagerank-{mode}"))
     if out:
-        publish(lambda w, p: w.text(p), ranks_text(ranks).coalesce(1), out)
+        publish(lambda w, p: w.text(p), ranks_text(ranks), out)
     return ranks
 
 

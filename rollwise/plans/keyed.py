@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from rollwise.operators.keyed import (
     CELL_COLUMNS, apply_cell_changes, cell_row_view, lookup_rows, replay_cell_calls, upsert_cells,
@@ -16,24 +15,12 @@ def _changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "cell_changes")
 
 
-def write_cell_version(cells: DataFrame, changes: DataFrame, base: str) -> str:
-    """Publish ``cells`` as the table version named by the newest change applied.
-
-    A replay of the same changes names the same version, which is already
-    committed and kept as it is, so replays leave the table unchanged.
-    Returns the version's folder.
-    """
-    newest = changes.agg(F.max("seq")).first()[0]
-    label = f"{(newest if newest is not None else -1) + 1:020d}"
-    return replace_table(cells, base, cluster_by=["row_key"], label=label)
-
-
 def upsert_cells_job(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """Bulk put: the newest value of every cell written by a put call."""
     changes = _changes(spark, tables_dir)
     cells = upsert_cells(changes)
     if out:
-        return spark.read.parquet(write_cell_version(cells, changes, out))
+        return spark.read.parquet(replace_table(cells, out, cluster_by=["row_key"]))
     return cells
 
 
@@ -42,7 +29,7 @@ def apply_cell_changes_job(spark: SparkSession, tables_dir: str, out: str | None
     changes = _changes(spark, tables_dir)
     cells = apply_cell_changes(changes)
     if out:
-        return spark.read.parquet(write_cell_version(cells, changes, out))
+        return spark.read.parquet(replace_table(cells, out, cluster_by=["row_key"]))
     return cells
 
 

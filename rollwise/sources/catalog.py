@@ -11,7 +11,7 @@ from rollwise.sources.tables import Loaded
 
 # Epoch seconds must fall before 2100-01-01 UTC, so millisecond times are refused.
 EPOCH_LIMIT = 4102444800
-DECIMAL_PATTERN = "^-?[0-9]+(\\.[0-9]+)?$"
+DECIMAL_PATTERN = r"^-?[0-9]+(\.[0-9]+)?\z"
 
 
 def load_products(product_lines: DataFrame) -> Loaded:
@@ -43,7 +43,7 @@ def parse_rating_fields(text: Column, sep_regex: str) -> tuple[Column, dict[str,
     part = [F.trim(F.get(fields, i)) for i in range(4)]
     uid, pid = int_or_null(part[0]), int_or_null(part[1])
     score = F.when(part[2].rlike(DECIMAL_PATTERN), part[2].try_cast("double"))
-    secs = F.when(part[3].rlike("^[0-9]+$"), part[3].try_cast("bigint"))
+    secs = F.when(part[3].rlike(r"^[0-9]+\z"), part[3].try_cast("bigint"))
     secs = F.when(secs < F.lit(EPOCH_LIMIT), secs)
     reason = (F.when(F.size(fields) != 4, F.lit("expected 4 fields"))
                .when(uid.isNull(), F.lit("user id is not a 32-bit integer"))

@@ -23,7 +23,8 @@ from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 
-def _fs(spark: SparkSession, path: str):
+def file_system(spark: SparkSession, path: str):
+    """The Hadoop file system that holds ``path``, and the path in its form."""
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
@@ -31,7 +32,7 @@ def _fs(spark: SparkSession, path: str):
 
 def list_children(spark: SparkSession, path: str, prefix: str) -> list[str]:
     """Names of the sub-folders of ``path`` starting with ``prefix`` (empty if ``path`` is missing)."""
-    fs, root = _fs(spark, path)
+    fs, root = file_system(spark, path)
     if not fs.exists(root):
         return []
     return sorted(s.getPath().getName() for s in fs.listStatus(root)
@@ -39,9 +40,9 @@ def list_children(spark: SparkSession, path: str, prefix: str) -> list[str]:
 
 
 def committed_attempt(spark: SparkSession, version_path: str) -> str | None:
-    """A committed attempt folder of one version, or None."""
-    for name in list_children(spark, version_path, "a="):
-        fs, p = _fs(spark, f"{version_path}/{name}/_SUCCESS")
+    """The last committed attempt folder of one version, or None."""
+    for name in reversed(list_children(spark, version_path, "a=")):
+        fs, p = file_system(spark, f"{version_path}/{name}/_SUCCESS")
         if fs.exists(p):
             return f"{version_path}/{name}"
     return None
@@ -91,9 +92,9 @@ def read_latest(spark: SparkSession, target: str, fmt: str = "parquet", schema:
 
 def write_delimited(df: DataFrame, path: str, sep: str = "\t",
                     columns: Sequence[str | Column] | None = None, label: str | None = None) -> str:
-    """Publish rows as ``sep``-joined text lines; returns the version folder."""
+    """Publish rows as ``sep``-joined text lines, null fields as empty ones; returns the version folder."""
     cols = [F.col(c) if isinstance(c, str) else c for c in (columns or df.columns)]
-    lines = df.select(F.concat_ws(sep, *[c.cast("string") for c in cols]).alias("value"))
+    lines = df.select(F.concat_ws(sep, *[F.coalesce(c.cast("string"), F.lit("")) for c in cols]).alias("value"))
     return publish(lambda w, p: w.text(p), lines, path, label)
 
 

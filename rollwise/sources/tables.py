@@ -55,22 +55,22 @@ def read_table(spark: SparkSession, tables_dir: str, name: str,
     return df.select(*columns) if columns else df
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Hash-spread ``df`` over the cluster's cores when its scan has fewer partitions than cores.
+def read_lines(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
+    """Scan text files or folders by line as the loaders take them: ``(line_no, source_file, line)``.
 
-    Parsing raw lines is CPU-bound; a small file scanned as one or two splits
-    would otherwise leave most cores idle. Hashing on the row's own columns is
-    deterministic under task retries without the sort a round-robin shuffle
-    needs. Large inputs already have enough splits and are returned unchanged.
+    ``line_no`` is unique and rises within each file; it is not a count.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    return df.repartition(cores, *[F.col(c) for c in df.columns])
+    return spark.read.text(paths if isinstance(paths, str) else list(paths)).select(
+        F.monotonically_increasing_id().alias("line_no"), F.col("_metadata.file_path").alias("source_file"),
+        F.col("value").alias("line"))
 
 
-def read_lines(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
-    """Scan text files or folders by line: ``(line, source)`` with the file each line came from."""
-    paths = [paths] if isinstance(paths, str) else list(paths)
-    df = spark.read.text(paths)
-    return df.select(F.col("value").alias("line"), F.col("_metadata.file_path").alias("source"))
+def read_messages(topic: DataFrame, value: str = "line") -> DataFrame:
+    """Messages of a Kafka source, batch or streaming, in the columns of the feeds: their text is named ``value``.
+
+    Times are kept as UTC wall-clock times, whatever the session's time zone.
+    """
+    return topic.select(
+        F.col("offset").alias("msg_offset"), F.col("partition").alias("feed_partition"),
+        F.timestamp_add("MICROSECOND", F.unix_micros("timestamp"), F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"))
+        .alias("log_time"), F.col("value").cast("string").alias(value))

@@ -2,8 +2,8 @@
 live rating recommender.
 
 Stateful results are kept replay-safe without a transactional table format:
-each micro-batch writes its own ``batch_id`` partition with overwrite, so a
-replayed batch rewrites the same files, and readers resolve the newest row per
-key. Every stage that depends on earlier batches reads them "as of before this
+each micro-batch is stored as a committed attempt of its own, of which readers
+take the newest, so a replayed batch replaces its earlier output, and readers
+resolve the newest row per key. Every stage that depends on earlier batches reads them "as of before this
 batch", so a replay after a partial failure computes the same output.
 """

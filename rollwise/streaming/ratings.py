@@ -79,14 +79,18 @@ def track_recent_ratings(events: DataFrame, n: int = 20) -> DataFrame:
     def update(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
         cols = ["ts_us", "feed_partition", "msg_offset", "pid", "score"]
         frames = [b[cols] for b in batches]
+        before = None
         if state.exists:
             ts, fp, off, pid, score = state.get
+            before = list(zip(fp, off))
             frames.append(pd.DataFrame({"ts_us": ts, "feed_partition": fp, "msg_offset": off,
                                         "pid": pid, "score": score}))
         merged = (pd.concat(frames, ignore_index=True)
                     .drop_duplicates(["feed_partition", "msg_offset"])
                     .sort_values(["ts_us", "feed_partition", "msg_offset"], ascending=False)
                     .head(n))
+        if before == list(zip(merged["feed_partition"], merged["msg_offset"])):
+            return
         state.update((merged["ts_us"].astype("int64").tolist(), merged["feed_partition"].astype("int32").tolist(),
                       merged["msg_offset"].astype("int64").tolist(), merged["pid"].astype("int32").tolist(),
                       merged["score"].astype("float64").tolist()))
