@@ -72,8 +72,19 @@ class ByteTokenizer:
         self.library.no_truncation()
         self.library.no_padding()
         self.width = 2 if max(self.library.get_vocab_size() - 1, end_id) < 1 << 16 else 4
+        # Byte-level tokens are written with one character for each byte that they stand for.
+        self.token_bytes = np.array([len(self.library.id_to_token(i) or "") for i in range(self.library.get_vocab_size())])
         self.table: dict[str, bytes] = {}
 
+    def _encode_joined(self, chunks: list[str]) -> list[bytes]:
+        """Ids of each chunk, from encoding them in a row; every chunk must begin, and none end, with white space."""
+        if not chunks:
+            return []
+        ids = np.array(self.library.encode_batch_fast(["".join(chunks)], add_special_tokens=False)[0].ids)
+        ends = np.searchsorted(np.cumsum(self.token_bytes[ids]), np.cumsum([len(c.encode()) for c in chunks])) + 1
+        packed, ends = ids.astype(f"<u{self.width}").tobytes(), (ends * self.width).tolist()
+        return [packed[a:b] for a, b in zip([0, *ends], ends)]
+
     def _encode(self, texts: list[str]) -> list[bytes]:
         return [np.array(e.ids, f"<u{self.width}").tobytes()
                 for e in self.library.encode_batch_fast(texts, add_special_tokens=False)]
@@ -83,8 +94,11 @@ class ByteTokenizer:
         cut = [CHUNK.findall(t) if self.by_chunk and not any(c in t for c in OTHER_WHITE) else None for t in texts]
         if len(self.table) > TABLE_SIZE:
             self.table = {}
-        new = list(set().union(*[c for c in cut if c]) - self.table.keys())
-        self.table.update(zip(new, self._encode(new)))
+        new = set().union(*[c for c in cut if c]) - self.table.keys()
+        words = [c for c in new if c[0] in " \n" and c[-1] not in " \n"]
+        self.table.update(zip(words, self._encode_joined(words)))
+        rest = list(new.difference(words))
+        self.table.update(zip(rest, self._encode(rest)))
         whole = iter(self._encode([t for t, c in zip(texts, cut) if c is None]))
         return [next(whole) if c is None else b"".join(map(self.table.__getitem__, c)) for c in cut]
 
