@@ -111,10 +111,12 @@ def train_languages(docs: DataFrame, usable: Column, id_col: str = "doc_id", tex
     text are ignored; without any other rows the result is None.
     """
     at = F.pmod(F.xxhash64(id_col, F.lit("window")), F.greatest(F.length(text_col) - WINDOW, F.lit(0)) + 1) + 1
-    rows = (docs.where(usable & F.col(lang_col).isNotNull() & (F.length(text_col) > 0))
-            .select(F.xxhash64(id_col).alias("h"), F.col(lang_col).alias("lang"),
-                    F.substr(F.col(text_col), at.cast("int"), F.lit(WINDOW)).alias("part"))
-            .orderBy("h", "lang", "part").limit(sample_rows).collect())
+    known = docs.where(usable & F.col(lang_col).isNotNull()).withColumn("h", F.xxhash64(id_col))
+    share = min(1.0, 1.2 * sample_rows / max(known.count(), 1))  # no more than about the sample leaves the executors
+    rows = (known.where((F.pmod("h", F.lit(1 << 30)) < int(share * (1 << 30))) & (F.length(text_col) > 0))
+            .select("h", F.col(lang_col).alias("lang"),
+                    F.substr(F.col(text_col), at.cast("int"), F.lit(WINDOW)).alias("part")).collect())
+    rows = sorted(rows)[:sample_rows]
     return train([r.part.encode() for r in rows], [r.lang for r in rows]) if rows else None
 
 
