@@ -21,6 +21,7 @@ import struct
 import uuid
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -103,6 +104,12 @@ class ByteTokenizer:
         return [next(whole) if c is None else b"".join(map(self.table.__getitem__, c)) for c in cut]
 
 
+@lru_cache(maxsize=1)
+def shared_tokenizer(path: str, end_id: int) -> ByteTokenizer:
+    """One tokenizer for all tasks of a Python worker, so that later tasks find the chunks of earlier ones encoded."""
+    return ByteTokenizer(path, end_id)
+
+
 def write_records(docs: DataFrame, folder: str, ws: Workspace, end_id: int, id_col: str = "doc_id",
                   text_col: str = "text", tokenizer_path: str | None = None) -> DataFrame:
     """Encode every text, close it with ``end_id``, write record files under ``folder`` and return their manifest.
@@ -121,7 +128,7 @@ def write_records(docs: DataFrame, folder: str, ws: Workspace, end_id: int, id_c
         batch = next(batches, None)
         if batch is None:
             return
-        tokenizer = ByteTokenizer(path, end_id)
+        tokenizer = shared_tokenizer(path, end_id)
         end = end_id.to_bytes(tokenizer.width, "little")
         store, root = fs.FileSystem.from_uri(folder)
         store.create_dir(root, recursive=True)
