@@ -196,16 +196,17 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     found = ws.save(map_texts(source, "text", ["doc"],
                               "start INT, windows INT, times INT, anchor BIGINT, span BIGINT",
                               lambda: lambda texts: span_rows(texts, window)), "spans")
-    shared = found.groupBy("anchor").agg(F.sum("times").alias("n")).where("n > 1").select("anchor")
+    # Aggregates are stored before they are joined: Spark then splits the rows of a frequent name over several tasks.
+    shared = ws.save(found.groupBy("anchor").agg(F.sum("times").alias("n")).where("n > 1").select("anchor"), "shared")
     around = ws.save(found.join(shared, "anchor", "left_semi"), "around-shared")
-    ws.drop("spans")
+    ws.drop("spans", "shared")
 
     place = F.struct("doc", "start")
-    equal = around.groupBy("anchor", "span").agg(F.sum("times").alias("n"), F.min(place).alias("first"))
+    equal = ws.save(around.groupBy("anchor", "span").agg(F.sum("times").alias("n"), F.min(place).alias("first")), "equal")
     judged = ws.save(around.join(equal, ["anchor", "span"]).select(
         "doc", "start", "windows", "times", "anchor", (F.col("n") > 1).alias("repeated"),
         (place == F.col("first")).alias("is_first")), "judged")
-    ws.drop("around-shared")
+    ws.drop("around-shared", "equal")
 
     # An open window may equal one of a repeated span, so one of each kind of those is compared as well.
     wanted = (judged.where("NOT repeated OR is_first").groupBy("doc").agg(F.collect_list(F.struct(
@@ -214,7 +215,7 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     single = ws.save(map_texts(source.select("doc", "text").join(wanted, "doc"), "text", ["doc"],
                                "start INT, anchor BIGINT, digest BIGINT, open BOOLEAN",
                                lambda: lambda texts, spans: window_rows(texts, spans, window), also=["wanted"]), "windows")
-    again = single.groupBy("anchor", "digest").count().where("count > 1").select("anchor", "digest")
+    again = ws.save(single.groupBy("anchor", "digest").count().where("count > 1").select("anchor", "digest"), "again")
     ends = single.where("open").join(again, ["anchor", "digest"], "left_semi").select("doc", "start", F.lit(1).alias("windows"))
     covered = (judged.where("repeated").select("doc", "start", "windows").unionByName(ends).groupBy("doc")
                .agg(F.collect_list(F.struct("start", (F.col("start") + F.col("windows") + (window - 1)).alias("end"))).alias("covered")))
