@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollwise.functions.ranking import top_k_per_group
-from rollwise.operators.blocks import similar_pairs, top_scores, unit_vectors
+from rollwise.operators.blocks import neighbours, similar_pairs, top_scores, unit_vectors
 
 
 def dot(a, b):
@@ -107,8 +107,13 @@ def user_recommendations(user_factors: DataFrame, item_factors: DataFrame, k: in
     return top_k_per_group(best, ["uid"], [F.desc("score"), F.asc("pid")], k).select("uid", "pid", "score", "rank")
 
 
-def factor_similar(item_factors: DataFrame, threshold: float = 0.7, block_size: int = 2048) -> DataFrame:
-    """Ordered product pairs with factor cosine ``>= threshold``: ``(pid, other_pid, sim)``; zero vectors skipped."""
+def factor_similar(item_factors: DataFrame, threshold: float = 0.7, block_size: int = 2048,
+                   wanted: DataFrame | None = None) -> DataFrame:
+    """Ordered product pairs with factor cosine ``>= threshold``: ``(pid, other_pid, sim)``; zero vectors skipped.
+
+    With ``wanted``, a table of ``pid``, only those products are compared with the catalogue.
+    """
     units = unit_vectors(item_factors.select(F.col("pid").cast("int").alias("pid"), "factors"), "pid")
-    return similar_pairs(units, "pid", threshold, block_size).select(
-        "pid", F.col("other").alias("other_pid"), "sim")
+    pairs = (similar_pairs(units, "pid", threshold, block_size) if wanted is None
+             else neighbours(units, wanted, "pid", threshold, block_size))
+    return pairs.select("pid", F.col("other").alias("other_pid"), "sim")

@@ -43,10 +43,13 @@ def candidate_products(trigger_rows: DataFrame, sims: DataFrame, rated: DataFram
 
 def score_candidates(candidates: DataFrame, recent: DataFrame, sims: DataFrame,
                      min_sim: float = 0.6, like: float = 3.0) -> DataFrame:
-    """Score each user's candidates against their recent ratings: ``(uid, pid, score, rank)``."""
+    """Score each user's candidates against their recent ratings: ``(uid, pid, score, rank)``.
+
+    ``sims`` is looked up by the rated product, so it needs no rows for products that nobody rated lately.
+    """
     pairs = (candidates.select("uid", "pid")
                        .join(recent.select("uid", F.col("pid").alias("r_pid"), F.col("score").alias("r_score")), "uid"))
-    lookup = sims.select("pid", F.col("other_pid").alias("r_pid"), F.col("sim").alias("_sim"))
+    lookup = sims.select(F.col("pid").alias("r_pid"), F.col("other_pid").alias("pid"), F.col("sim").alias("_sim"))
     with_sim = (pairs.join(lookup, ["pid", "r_pid"], "left")
                      .withColumn("_sim", F.coalesce("_sim", F.lit(0.0)))
                      .filter(F.col("_sim") > min_sim))

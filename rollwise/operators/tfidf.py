@@ -50,8 +50,8 @@ def tag_tfidf_hashed(products: DataFrame, num_features: int = 800) -> DataFrame:
     words = Tokenizer(inputCol="text", outputCol="words").transform(docs)
     tf = HashingTF(inputCol="words", outputCol="tf", numFeatures=num_features).transform(words)
     weighted = IDF(inputCol="tf", outputCol="tfidf").fit(tf).transform(tf)
-    return (weighted.select("pid", F.posexplode(vector_to_array("tfidf")).alias("slot", "weight"))
-                    .filter(F.col("weight") != 0.0))
+    slots = F.transform(vector_to_array("tfidf"), lambda w, i: F.struct(i.alias("slot"), w.alias("weight")))
+    return weighted.select("pid", F.inline(F.filter(slots, lambda s: s["weight"] != 0.0)))
 
 
 def cosine_above(weights: DataFrame, threshold: float = 0.4, term: str = "term") -> DataFrame:

@@ -246,17 +246,20 @@ def _rated(ratings: DataFrame, events: DataFrame) -> DataFrame:
 
 def candidate_products_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per user: the 20 products most similar to their latest rated one that they have not rated."""
-    events = _events(spark, tables_dir)
-    sims = factor_similar(_factors(spark, tables_dir, "item_factors"), 0.7)
-    return candidate_products(triggers(events), sims, _rated(_ratings(spark, tables_dir), events), 20)
+    events = _events(spark, tables_dir).checkpoint()
+    last = triggers(events)
+    sims = factor_similar(_factors(spark, tables_dir, "item_factors"), 0.7, wanted=last)
+    return candidate_products(last, sims, _rated(_ratings(spark, tables_dir), events), 20)
 
 
 def score_candidates_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per user: candidates scored against recent ratings, best first."""
-    events = _events(spark, tables_dir)
-    sims = factor_similar(_factors(spark, tables_dir, "item_factors"), 0.7)
-    cands = candidate_products(triggers(events), sims, _rated(_ratings(spark, tables_dir), events), 20)
-    return score_candidates(cands, recent_ratings(events, 20), sims, 0.6, 3.0)
+    events = _events(spark, tables_dir).checkpoint()
+    last, recent = triggers(events), recent_ratings(events, 20)
+    wanted = last.select("pid").unionByName(recent.select("pid"))
+    sims = factor_similar(_factors(spark, tables_dir, "item_factors"), 0.7, wanted=wanted).checkpoint()
+    cands = candidate_products(last, sims, _rated(_ratings(spark, tables_dir), events), 20)
+    return score_candidates(cands, recent, sims, 0.6, 3.0)
 
 
 # Plain-SQL statements of the same results over the raw tables.

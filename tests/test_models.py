@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
+from rollwise.operators.factors import factor_similar
 from rollwise.plans import recommend
+from rollwise.sources.tables import read_table
 
 
 def test_fit_als_beats_the_global_mean(spark, sf001):
@@ -24,3 +26,12 @@ def test_tune_als_marks_one_best_setting(spark, sf0001):
     assert len(grid) == 20 and sum(r.is_best for r in grid) == 1
     best = min((r for r in grid if r.rmse is not None), key=lambda r: (r.rmse, r["rank"], r.reg))
     assert best.is_best
+
+
+def test_wanted_products_have_the_neighbours_of_the_full_comparison(spark, sf0001):
+    factors = read_table(spark, sf0001, "item_factors")
+    wanted = factors.where("pid % 7 = 0").select("pid")
+    full = factor_similar(factors).join(wanted, "pid", "left_semi")
+    want = {(r.pid, r.other_pid): round(r.sim, 9) for r in full.collect()}
+    got = {(r.pid, r.other_pid): round(r.sim, 9) for r in factor_similar(factors, block_size=64, wanted=wanted).collect()}
+    assert want and got == want
