@@ -9,6 +9,7 @@ from rollwise.operators.calls import (
     STORE_COLUMNS, call_store_balance, check_range_requests, call_summary, calls_by_party, calls_in_range, dedupe_calls,
     with_store_layout,
 )
+from rollwise.operators.statements import directory_names, monthly_statement
 from rollwise.session import work_dir
 from rollwise.sources.calls import load_calls, load_contacts
 from rollwise.sources.sinks import (
@@ -121,6 +122,17 @@ def call_summary_job(spark: SparkSession, tables_dir: str, out: str | None = Non
     return summary
 
 
+def monthly_statement_job(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
+    """Each phone's calls, talk time and top contact by month; ``out`` gets them by month, replacing those months."""
+    names = directory_names(load_contacts(read_table(spark, tables_dir, "phone_book")).rows).checkpoint()
+    rows = monthly_statement(calls_by_party(dedupe_calls(_calls(spark, tables_dir))), names)
+    if out:
+        replace_partitions(rows, out, ["month"], sort_by=["telephone"])
+        schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in rows.schema)
+        return read_partition_versions(spark, out, schema, "month").select(*rows.columns)
+    return rows
+
+
 def call_summary_to_database_job(spark: SparkSession, tables_dir: str, url: str, table: str,
                                  properties: dict[str, str] | None = None, mode: str = "overwrite",
                                  batchsize: int = 10_000) -> DataFrame:
@@ -258,3 +270,23 @@ s AS (
 )
 SELECT line_no, tel, nullif(name, '') AS name FROM s WHERE regexp_matches(tel, '^[0-9]{11}$')
 """
+
+MONTHLY_STATEMENT_SQL = f"""
+WITH names AS (SELECT tel, name FROM (
+  SELECT *, row_number() OVER (PARTITION BY tel ORDER BY line_no DESC, name DESC NULLS LAST) AS rn
+  FROM ({LOAD_CONTACTS_SQL})) WHERE rn = 1),
+p AS (SELECT *, strftime(call_time, '%Y%m') AS month FROM ({CALLS_BY_PARTY_SQL})),
+peer_seconds AS (SELECT telephone, month, peer, sum(duration) AS seconds FROM p GROUP BY ALL),
+top AS (SELECT telephone, month, peer AS top_peer FROM (
+  SELECT *, row_number() OVER (PARTITION BY telephone, month ORDER BY seconds DESC, peer) AS rn FROM peer_seconds)
+  WHERE rn = 1),
+t AS (SELECT telephone, month, count(*) FILTER (is_caller = 1) AS calls_out,
+             CAST(coalesce(sum(duration) FILTER (is_caller = 1), 0) AS BIGINT) AS seconds_out,
+             count(*) FILTER (is_caller = 0) AS calls_in,
+             CAST(coalesce(sum(duration) FILTER (is_caller = 0), 0) AS BIGINT) AS seconds_in,
+             count(DISTINCT peer) AS peers
+      FROM p GROUP BY telephone, month)
+SELECT t.telephone, t.month, a.name, calls_out, seconds_out, calls_in, seconds_in, peers, top_peer,
+       b.name AS top_peer_name
+FROM t JOIN top USING (telephone, month) LEFT JOIN names a ON a.tel = t.telephone LEFT JOIN names b ON b.tel = top_peer
+"""

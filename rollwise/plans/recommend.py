@@ -11,6 +11,10 @@ from rollwise.operators.cooccurrence import cooccurrence, item_cf
 from rollwise.operators.factors import (
     factor_similar, fit_als, model_factors, predict_scores, rmse, split_ratings, tune_als, user_recommendations,
 )
+from rollwise.operators.history import (
+    found_shares, hide_newest, neighbour_ranks, popularity_ranks, refresh_ratings,
+)
+from rollwise.operators.home import home_lists
 from rollwise.operators.live import candidate_products, recent_ratings, score_candidates, triggers
 from rollwise.operators.nesting import flatten_recommendations, nest_recommendations
 from rollwise.operators.popularity import average_scores, monthly_popular, popular_products
@@ -262,6 +266,39 @@ def score_candidates_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return score_candidates(cands, recent, sims, 0.6, 3.0)
 
 
+# History and home page
+
+def refresh_ratings_job(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
+    """Each user's current rating of every product, live ratings included; ``out`` gets it as a new version."""
+    return _write(refresh_ratings(_ratings(spark, tables_dir), _events(spark, tables_dir)), out, ["uid", "pid"])
+
+
+def recommender_backtest_job(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
+    """Where each user's hidden newest product stands in their item-CF list and among popular products.
+
+    Both lists have 20 places. ``out/shares`` gets the share of users found by each.
+    """
+    hidden, training = hide_newest(_ratings(spark, tables_dir))
+    hidden, training = hidden.checkpoint(), training.checkpoint()
+    owned = training.select("uid", "pid").distinct().join(hidden.select("uid"), "uid", "left_semi").checkpoint()
+    neighbours = item_cf(cooccurrence(training), 20).checkpoint()
+    ranks = (hidden.join(neighbour_ranks(hidden, owned, neighbours, 20), ["uid", "pid"], "left")
+                   .join(popularity_ranks(hidden, owned, training, 20), ["uid", "pid"], "left"))
+    if out:
+        ranks = _write(ranks, f"{out}/ranks", ["uid"])
+        replace_table(found_shares(ranks), f"{out}/shares")
+    return ranks
+
+
+def user_home_lists_job(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
+    """One list of 20 named products for every user, from their live list, their offline list and popular products."""
+    ratings = _ratings(spark, tables_dir)
+    users = ratings.select("uid").unionByName(_events(spark, tables_dir).select("uid"))
+    lists = home_lists(users, score_candidates_job(spark, tables_dir), user_recommendations_job(spark, tables_dir),
+                       popular_products(ratings), _products(spark, tables_dir).select("pid", "name").checkpoint(), 20)
+    return _write(lists, out, ["uid", "rank"])
+
+
 # Plain-SQL statements of the same results over the raw tables.
 
 _BLANK = "regexp_replace({c}, '^[ \\t\\r\\n]+|[ \\t\\r\\n]+$', '', 'g') <> ''"
@@ -308,10 +345,10 @@ FROM ({LOAD_RATINGS_SQL}) GROUP BY pid, date
 """
 
 
-def _cooccurrence_sql(distinct: bool) -> str:
+def _cooccurrence_sql(distinct: bool, ratings: str = LOAD_RATINGS_SQL) -> str:
     n = "1" if distinct else "count(*)"
     return f"""
-WITH r AS ({LOAD_RATINGS_SQL}),
+WITH r AS ({ratings}),
 u AS (SELECT uid, pid, {n} AS n FROM r GROUP BY uid, pid),
 c AS (SELECT pid, sum(n) AS cnt FROM u GROUP BY pid),
 x AS (SELECT a.pid, b.pid AS other_pid, sum(a.n * b.n) AS count
@@ -325,15 +362,20 @@ FROM x JOIN c c1 ON c1.pid = x.pid JOIN c c2 ON c2.pid = x.other_pid
 COOCCURRENCE_SQL = _cooccurrence_sql(False)
 COOCCURRENCE_DISTINCT_SQL = _cooccurrence_sql(True)
 
-ITEM_CF_SQL = f"""
+
+def _item_cf_sql(cooccurrence_sql: str) -> str:
+    return f"""
 SELECT pid, other_pid, sim, rank FROM (
   SELECT pid, other_pid, count / sqrt(count1 * count2) AS sim,
-         CAST(row_number() OVER (PARTITION BY pid ORDER BY count / sqrt(count1 * count2) DESC, other_pid)
+         CAST(row_number() OVER (PARTITION BY pid ORDER BY round(count / sqrt(count1 * count2), 9) DESC, other_pid)
               AS INTEGER) AS rank
-  FROM ({COOCCURRENCE_SQL})
+  FROM ({cooccurrence_sql})
 ) WHERE rank <= 20
 """
 
+
+ITEM_CF_SQL = _item_cf_sql(COOCCURRENCE_SQL)
+
 ITEM_CF_LISTS_SQL = f"""
 WITH cf AS ({ITEM_CF_SQL}),
 p AS (SELECT DISTINCT pid FROM ({LOAD_RATINGS_SQL}))
@@ -437,6 +479,53 @@ SELECT uid, pid, score, CAST(row_number() OVER (PARTITION BY uid ORDER BY score
 FROM g
 """
 
+REFRESH_RATINGS_SQL = f"""
+WITH r AS (
+  SELECT uid, pid, score, ts, false AS is_live, 0 AS part, line_no AS place FROM ({LOAD_RATINGS_SQL})
+  UNION ALL
+  SELECT uid, pid, score, ts, true, feed_partition, msg_offset FROM ({READ_RATING_STREAM_BATCH_SQL})),
+n AS (SELECT *, count(*) OVER (PARTITION BY uid, pid) AS n_ratings,
+             row_number() OVER (PARTITION BY uid, pid
+                                ORDER BY ts DESC, is_live DESC, part DESC, place DESC, score DESC) AS rn FROM r)
+SELECT uid, pid, score, ts, is_live, n_ratings FROM n WHERE rn = 1
+"""
+
+_HIDDEN_SQL = f"""
+SELECT uid, arg_max(pid, struct_pack(a := ts, b := line_no, c := pid)) AS pid
+FROM ({LOAD_RATINGS_SQL}) GROUP BY uid HAVING count(DISTINCT pid) >= 2
+"""
+_TRAINING_SQL = f"SELECT * FROM ({LOAD_RATINGS_SQL}) WHERE (uid, pid) NOT IN (SELECT (uid, pid) FROM ({_HIDDEN_SQL}))"
+
+RECOMMENDER_BACKTEST_SQL = f"""
+WITH h AS MATERIALIZED ({_HIDDEN_SQL}),
+train AS MATERIALIZED ({_TRAINING_SQL}),
+own AS MATERIALIZED (SELECT DISTINCT uid, pid FROM train WHERE uid IN (SELECT uid FROM h)),
+cf AS MATERIALIZED ({_item_cf_sql(_cooccurrence_sql(False, "SELECT * FROM train"))}),
+c AS (SELECT own.uid, cf.other_pid AS pid, max(round(cf.sim, 9)) AS sim FROM own JOIN cf ON cf.pid = own.pid GROUP BY ALL),
+c_rank AS (SELECT uid, pid, row_number() OVER (PARTITION BY uid ORDER BY sim DESC, pid) AS place
+           FROM c ANTI JOIN own USING (uid, pid)),
+pop AS (SELECT pid, count(*) AS n FROM train GROUP BY pid),
+p_rank AS (SELECT h.uid, h.pid, 1 + count(*) FILTER (
+             (b.n > a.n OR (b.n = a.n AND b.pid < a.pid)) AND own.pid IS NULL) AS place
+           FROM h JOIN pop a ON a.pid = h.pid CROSS JOIN pop b LEFT JOIN own ON own.uid = h.uid AND own.pid = b.pid
+           GROUP BY h.uid, h.pid)
+SELECT h.uid, h.pid, CAST(CASE WHEN c_rank.place <= 20 THEN c_rank.place END AS INTEGER) AS cf_rank,
+       CAST(CASE WHEN p_rank.place <= 20 THEN p_rank.place END AS INTEGER) AS popular_rank
+FROM h LEFT JOIN c_rank USING (uid, pid) LEFT JOIN p_rank USING (uid, pid)
+"""
+
+USER_HOME_LISTS_SQL = f"""
+WITH popular AS (SELECT pid, row_number() OVER (ORDER BY count DESC, pid) AS rank FROM ({POPULAR_PRODUCTS_SQL})),
+users AS (SELECT uid FROM ({LOAD_RATINGS_SQL}) UNION SELECT uid FROM ({READ_RATING_STREAM_BATCH_SQL})),
+picks AS (SELECT uid, pid, 0 AS turn, rank FROM ({SCORE_CANDIDATES_SQL})
+          UNION ALL SELECT uid, pid, 1, rank FROM ({USER_RECOMMENDATIONS_SQL})
+          UNION ALL SELECT uid, pid, 2, rank FROM users, popular WHERE rank <= 20),
+firsts AS (SELECT uid, pid, min(struct_pack(turn := turn, rank := rank)) AS place FROM picks GROUP BY uid, pid),
+ranked AS (SELECT *, CAST(row_number() OVER (PARTITION BY uid ORDER BY place) AS INTEGER) AS list_rank FROM firsts)
+SELECT uid, list_rank AS rank, ranked.pid, ['live', 'offline', 'popular'][place.turn + 1] AS source, name
+FROM ranked LEFT JOIN ({LOAD_PRODUCTS_SQL}) p ON p.pid = ranked.pid WHERE list_rank <= 20
+"""
+
 
 def factor_similar_approx_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Factor-similar product pairs found by LSH and verified exactly (recall near, not at, 100%)."""

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from rollwise.functions.parsing import epoch_seconds_to_ntz, int_or_null, is_blank
 from rollwise.functions.ranking import latest_per_key
-from rollwise.sources.tables import Loaded
+from rollwise.sources.tables import Loaded, line_id
 
 # Epoch seconds must fall before 2100-01-01 UTC, so millisecond times are refused.
 EPOCH_LIMIT = 4102444800
@@ -27,14 +27,14 @@ def load_products(product_lines: DataFrame) -> Loaded:
     reason = (F.when(F.size(fields) < 7, F.lit("fewer than 7 fields"))
                .when(pid.isNull(), F.lit("product id is not a 32-bit integer")))
     parsed = product_lines.select(
-        "line_no", "line", is_blank(F.col("line")).alias("skip"), reason.alias("reason"),
+        *line_id(product_lines), "line", is_blank(F.col("line")).alias("skip"), reason.alias("reason"),
         pid.alias("pid"), part[1].alias("name"), part[4].alias("image_url"),
         part[5].alias("categories"), part[6].alias("tags"),
     ).filter(~F.col("skip"))
     good = parsed.filter(F.col("reason").isNull())
     rows = latest_per_key(good, ["pid"], ["line_no"], ["name", "image_url", "categories", "tags"])
     return Loaded(rows.select("pid", "name", "image_url", "categories", "tags"),
-                  parsed.filter(F.col("reason").isNotNull()).select("line_no", "line", "reason"))
+                  parsed.filter(F.col("reason").isNotNull()).select(*line_id(product_lines), "line", "reason"))
 
 
 def parse_rating_fields(text: Column, sep_regex: str) -> tuple[Column, dict[str, Column]]:
@@ -57,11 +57,11 @@ def load_ratings(rating_lines: DataFrame) -> Loaded:
     """The rating table ``(line_no, uid, pid, score, ts)`` from ``user,product,score,epoch`` lines."""
     reason, cols = parse_rating_fields(F.col("line"), ",")
     parsed = rating_lines.select(
-        "line_no", "line", is_blank(F.col("line")).alias("skip"), reason.alias("reason"),
+        *line_id(rating_lines), "line", is_blank(F.col("line")).alias("skip"), reason.alias("reason"),
         *[c.alias(n) for n, c in cols.items()],
     ).filter(~F.col("skip"))
     return Loaded(parsed.filter(F.col("reason").isNull()).select("line_no", "uid", "pid", "score", "ts"),
-                  parsed.filter(F.col("reason").isNotNull()).select("line_no", "line", "reason"))
+                  parsed.filter(F.col("reason").isNotNull()).select(*line_id(rating_lines), "line", "reason"))
 
 
 FEED_ID = ["feed_partition", "msg_offset"]

@@ -6,10 +6,11 @@ callers name the columns they need so Parquet reads only those.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 # Declared DDL schemas of the raw input tables.
@@ -41,6 +42,11 @@ class Loaded(NamedTuple):
     rejects: DataFrame
 
 
+def line_id(lines: DataFrame) -> list[str]:
+    """Columns that say where a line comes from: its number, and its source where the table names one."""
+    return [c for c in ("line_no", "source_file") if c in lines.columns]
+
+
 def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
@@ -65,6 +71,27 @@ def read_lines(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
         F.col("value").alias("line"))
 
 
+def number_lines(spark: SparkSession, path: str, store: str) -> DataFrame:
+    """Lines of the text files under ``path/source_file=<source>/``, numbered from 1: ``(line_no, source_file, line)``.
+
+    Numbers rise by file name, then by place in the file. The lines are first
+    stored in a new folder under ``store`` with their place in the block of the file
+    that a task read; only the blocks are then put in order, of which there are
+    as many as the scan has splits.
+    """
+    lines = spark.read.schema("line STRING, source_file STRING").text(path).select(
+        "source_file", "line", F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_block_start").alias("block"), F.monotonically_increasing_id().alias("place"))
+    folder = f"{store}/{uuid.uuid4().hex}"
+    lines.write.parquet(folder)
+    lines = spark.read.schema(lines.schema).parquet(folder)
+    earlier = Window.orderBy("file", "block").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = lines.groupBy("file", "block").agg(F.count(F.lit(1)).alias("n"), F.min("place").alias("first")).select(
+        "file", "block", (F.coalesce(F.sum("n").over(earlier), F.lit(0)) - F.col("first") + 1).alias("shift"))
+    return lines.join(F.broadcast(blocks), ["file", "block"]).select(
+        (F.col("place") + F.col("shift")).alias("line_no"), "source_file", "line")
+
+
 def read_messages(topic: DataFrame, value: str = "line") -> DataFrame:
     """Messages of a Kafka source, batch or streaming, in the columns of the feeds: their text is named ``value``.
 
