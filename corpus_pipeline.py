@@ -23,10 +23,18 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id of each group of near-duplicates."""
-    groups = jobs.near_duplicates(docs, shingle=3, max_distance=2)
-    first = groups.where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(first, "doc_id", "left_semi").select(*COLUMNS)
+    """One row of each group of near-duplicates: the one with the smallest id.
+
+    Null ids come last. Among rows of the same id, a digest of the other columns
+    decides; rows that are equal in all columns count as one.
+    """
+    others = [c for name in COLUMNS[1:] for c in (F.col(name).isNull(), F.col(name))]  # hashes skip nulls
+    rank = F.struct(F.col("doc_id").isNull().alias("no_id"), F.coalesce("doc_id", F.lit(0)).alias("doc_id"),
+                    F.xxhash64(*others).alias("digest"))
+    ranked = docs.select(*COLUMNS, rank.alias("rank"))
+    groups = jobs.near_duplicates(ranked, "rank", shingle=3, max_distance=2)
+    first = groups.select(F.col("component_id").alias("rank")).distinct()
+    return ranked.join(first, "rank", "left_semi").select(*COLUMNS).distinct()
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
