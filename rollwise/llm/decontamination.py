@@ -3,13 +3,14 @@
 A document leaks a benchmark item if some stretch of it, as long as the item,
 has a weighted-shingle similarity of at least 0.8 to it. Such a stretch shares
 shingles with the item, so only windows that a shared shingle lines up with the
-item are formed. Windows whose SimHash lies within a radius of the item's are
+item, and those between two such windows that overlap or nearly do, are formed.
+Windows whose SimHash lies within a radius of the item's are
 found through multi-index Hamming blocks and then compared exactly.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rollwise.llm.common import Workspace
@@ -71,12 +72,23 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id
 
     length = F.least("length", F.size("hashes"))
     start = F.greatest(F.lit(0), F.least(F.col("at") - F.col("offset"), F.size("hashes") - length))
-    windows = ws.save(
+    starts = (
         docs.select(F.col(id_col).alias("id"), shingle_hashes(F.col(text_col)).alias("hashes"))
-        .select("id", "hashes", F.posexplode("hashes").alias("at", "shingle"))
+        .select("id", "hashes", F.xxhash64("hashes").alias("doc"), F.posexplode("hashes").alias("at", "shingle"))
         .join(shingles, "shingle")
-        .select("id", "item_key", start.alias("start"), F.slice("hashes", start + 1, length).alias("window"))
-        .distinct(), "windows")
+        .select("id", "doc", "item_key", start.alias("start"), length.alias("length"),
+                F.slice("hashes", start + 1, 2 * length).alias("stretch"))
+        .distinct())
+    # Words put in, taken out or moved give an item several starts; the best window can lie between two of them.
+    following = F.lead("start").over(Window.partitionBy("id", "doc", "item_key").orderBy("start"))
+    last = F.when(F.col("next") < F.col("start") + 2 * F.col("length"),
+                  F.least(F.col("next"), F.col("start") + F.col("length")) - 1).otherwise(F.col("start"))
+    windows = ws.save(
+        starts.withColumn("next", following)
+        .select("id", "item_key", "length", "stretch", F.col("start").alias("first"),
+                F.explode(F.sequence("start", last)).alias("start"))
+        .select("id", "item_key", "start", F.slice("stretch", F.col("start") - F.col("first") + 1, F.col("length")).alias("window")),
+        "windows")
     windows = ws.save(windows.withColumn("print", F.expr(SIMHASH_SQL.format("window"))), "window-prints")
 
     block = lambda fp: F.explode(hamming_blocks(F.col(fp), radius)).alias("block")

@@ -154,6 +154,12 @@ def test_leaks_equal_brute_force(spark, odd, sf001):
                 new = new[::-1]
             docs.append((100 * i + edit, f"{prose(200 + edit, 30)} {' '.join(new)} {prose(300 + edit, 5 * edit)}"))
     docs += [(5000, items[3][1]), (5001, "so just THREE words"), (5002, "just three words"), (5003, items[15][1])]
+    split, moved = prose(78, 59).split(), prose(79, 100).split()  # their best windows lie between those that shingles line up
+    items += [(93, " ".join(split)), (94, " ".join(moved))]
+    split = ["first", *split[1:29], "two", "more", *split[29:-1], "last"]
+    docs += [(5004, f"{prose(400, 30)} {' '.join(split)} {prose(401, 30)}"),
+             (5005, f"{prose(402, 120)} {' '.join(moved[50:] + moved[:50])} {prose(403, 120)}")]
+    assert {(5004, 93), (5005, 94)} <= leaks_by_hand(docs[-2:], items)
     found = benchmark_leaks(spark.createDataFrame(docs, "doc_id BIGINT, text STRING"),
                             spark.createDataFrame(items, "item_id BIGINT, text STRING")).collect()
     assert {(r.doc_id, r.item_id) for r in found} == leaks_by_hand(docs, items)
