@@ -4,8 +4,9 @@ A document leaks a benchmark item if some stretch of it, as long as the item,
 has a weighted-shingle similarity of at least 0.8 to it. Such a stretch shares
 shingles with the item, so only windows that a shared shingle lines up with the
 item, and those between two such windows that overlap or nearly do, are formed.
-Windows whose SimHash lies within a radius of the item's are
-found through multi-index Hamming blocks and then compared exactly.
+Shared shingles thus find all pairs of window and item. Multi-index Hamming blocks
+only discard pairs whose SimHashes lie further apart than a radius; the others
+are compared exactly.
 """
 
 from __future__ import annotations
