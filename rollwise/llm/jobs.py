@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollwise.llm import quality_rules
+from rollwise.llm.chat_windows import chat_windows, read_windows
 from rollwise.llm.common import Workspace
 from rollwise.llm.decontamination import benchmark_leaks
 from rollwise.llm.language_id import identify_languages, train_languages
@@ -102,3 +103,19 @@ def languages_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     net = train_languages(docs, fold(F.col("doc_id"), 4) != 2)
     return identify_languages(docs, net).select(
         "doc_id", F.coalesce(fold(F.col("doc_id"), 4) == 2, F.lit(False)).alias("held_out"), "lang_pred", "score")
+
+
+def chat_digests(turns: DataFrame) -> DataFrame:
+    """Format all conversations, then sum up each one as it reads back from its windows."""
+    windows = chat_windows(turns, budget=2048, history=512).withColumn("chars", F.length("text"))
+    said = F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n")))
+    parts = read_windows(windows, "conv_id", "section", "number", "chars").select("conv_id", F.struct(
+        "section", "number", "chars", F.size("turns").alias("turns"), F.array_join(said, "").alias("said"),
+        F.array_join("targets", "").alias("loss")).alias("part"))
+    whole = parts.groupBy("conv_id").agg(
+        F.sort_array(F.collect_list("part")).alias("parts"), F.sum("part.turns").alias("n_turns"),
+        F.sum("part.chars").cast("bigint").alias("formatted_chars"))
+    loss = F.array_join("parts.loss", "")
+    return whole.select("conv_id", "n_turns", F.sha2(F.array_join("parts.said", ""), 256).alias("turns_sha256"),
+                        F.length(loss).cast("bigint").alias("loss_chars"), F.sha2(loss, 256).alias("loss_sha256"),
+                        "formatted_chars")
