@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 SECTION_TURNS = 256
@@ -55,12 +55,10 @@ def _sections(turns: DataFrame) -> DataFrame:
     copies = F.when(last, F.array(own, F.struct((F.col("section") + 1).alias("section"), F.lit(EARLIER).alias("kind"))))
     placed = turns.select("conv", "turn", "piece", "tokens", F.inline(F.coalesce(copies, F.array(own))))
 
-    held = turns.select("conv", "section").distinct()
-    long = held.groupBy("conv").agg(F.min("section").alias("lowest"), F.max("section").alias("highest")).where("lowest < highest")
-    opened = turns.join(long.withColumnRenamed("conv", "of"), F.expr("conv <=> of AND section = lowest"))
-    lead = opened.groupBy("of", "lowest").agg(F.min(F.struct("turn", "piece", "tokens")).alias("lead"))
-    later = held.join(lead, F.expr("conv <=> of AND section > lowest")).select(
-        "conv", "lead.turn", "lead.piece", "lead.tokens", "section", F.lit(SYSTEM).alias("kind"))
+    heads = turns.groupBy("conv", "section").agg(F.min(F.struct("turn", "piece", "tokens")).alias("head"))
+    lead = F.min(F.struct("section", "head")).over(Window.partitionBy("conv"))  # sees one row for each section
+    later = heads.withColumn("lead", lead).where("section > lead.section").select(
+        "conv", "lead.head.*", "section", F.lit(SYSTEM).alias("kind"))
     return (placed.unionByName(later).groupBy("conv", "section")
             .agg(F.sort_array(F.collect_list(F.struct("kind", "turn", "piece", "tokens"))).alias("turns"))
             .where(F.element_at("turns", -1)["kind"] == OWN))
