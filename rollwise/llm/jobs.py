@@ -9,6 +9,7 @@ from rollwise.llm import quality_rules
 from rollwise.llm.chat_windows import chat_windows, read_windows
 from rollwise.llm.common import Workspace
 from rollwise.llm.decontamination import benchmark_leaks
+from rollwise.llm.importance_sampling import sample_like_target
 from rollwise.llm.language_id import identify_languages, train_languages
 from rollwise.llm.piece_encoding import encode_pieces
 from rollwise.llm.quality_classifier import score_quality, train_quality
@@ -119,3 +120,9 @@ def chat_digests(turns: DataFrame) -> DataFrame:
     return whole.select("conv_id", "n_turns", F.sha2(F.array_join("parts.said", ""), 256).alias("turns_sha256"),
                         F.length(loss).cast("bigint").alias("loss_chars"), F.sha2(loss, 256).alias("loss_sha256"),
                         "formatted_chars")
+
+
+def target_sample_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Importance weight of every document for the benchmark's texts, and the rank of those drawn."""
+    return sample_like_target(read(spark, tables_dir, "documents"), read(spark, tables_dir, "benchmark"),
+                              percent=5, min_words=20, seed=42)
