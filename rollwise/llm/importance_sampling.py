@@ -129,7 +129,8 @@ def sample_like_target(docs: DataFrame, target: DataFrame, percent: int = 5, min
         return score
 
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    scored = map_texts(rows, "text", ["id"], "n_words BIGINT, n_features BIGINT, weight BIGINT, score BIGINT", make, also=["id"])
+    columns = "n_words BIGINT, n_features BIGINT, weight BIGINT, score BIGINT"
+    scored = ws.save(map_texts(rows, "text", ["id"], columns, make, also=["id"]), "scored")  # sorting reads it twice
     order = [(F.col("n_words") < min_words).asc(), F.desc("score"), F.asc("id"), F.asc("weight")]
     ranked = scored.repartitionByRange(*order).sortWithinPartitions(*order)
     # The number that Spark gives each row holds its partition and its place there.
