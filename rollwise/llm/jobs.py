@@ -9,6 +9,7 @@ from rollwise.llm import quality_rules
 from rollwise.llm.chat_windows import chat_windows, read_windows
 from rollwise.llm.common import Workspace
 from rollwise.llm.decontamination import benchmark_leaks
+from rollwise.llm.hard_negatives import hard_negatives
 from rollwise.llm.importance_sampling import sample_like_target
 from rollwise.llm.language_id import identify_languages, train_languages
 from rollwise.llm.piece_encoding import encode_pieces
