@@ -6,7 +6,7 @@ kept, and the folder of tables; all but the last return the columns of ``documen
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollwise.llm import jobs
@@ -15,8 +15,18 @@ from rollwise.llm.common import Workspace
 COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
 
+def row_key() -> Column:
+    """Orders documents by id, null ids last, and tells rows of one id apart by a digest of the other columns."""
+    others = [c for name in COLUMNS[1:] for c in (F.col(name).isNull(), F.col(name))]  # hashes skip nulls
+    return F.struct(F.col("doc_id").isNull().alias("no_id"), F.coalesce("doc_id", F.lit(0)).alias("doc_id"),
+                    F.xxhash64(*others).alias("digest"))
+
+
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that the quality classifier does not reject."""
+    """Documents that the quality classifier does not reject.
+
+    Every row is scored by its text alone, so null ids and repeated rows change nothing.
+    """
     model = jobs.train_quality(jobs.read(spark, sf_dir, "documents"), jobs.read(spark, sf_dir, "labels"))
     scores = jobs.score_quality(docs, model, carry=COLUMNS)
     return scores.where(F.col("score") >= jobs.GOOD_SCORE).select(*COLUMNS)
@@ -28,10 +38,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     Null ids come last. Among rows of the same id, a digest of the other columns
     decides; rows that are equal in all columns count as one.
     """
-    others = [c for name in COLUMNS[1:] for c in (F.col(name).isNull(), F.col(name))]  # hashes skip nulls
-    rank = F.struct(F.col("doc_id").isNull().alias("no_id"), F.coalesce("doc_id", F.lit(0)).alias("doc_id"),
-                    F.xxhash64(*others).alias("digest"))
-    ranked = docs.select(*COLUMNS, rank.alias("rank"))
+    ranked = docs.select(*COLUMNS, row_key().alias("rank"))
     groups = jobs.near_duplicates(ranked, "rank", shingle=3, max_distance=2)
     first = groups.select(F.col("component_id").alias("rank")).distinct()
     return ranked.join(first, "rank", "left_semi").select(*COLUMNS).distinct()
@@ -45,9 +52,13 @@ def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that hold no benchmark item."""
-    leaks = jobs.benchmark_leaks(docs, jobs.read(spark, sf_dir, "benchmark"))
-    return docs.join(leaks.select("doc_id").distinct(), "doc_id", "left_anti").select(*COLUMNS)
+    """Documents that hold no benchmark item.
+
+    Each row is judged by its own text, whatever its id; repeated rows stay or go together.
+    """
+    keyed = docs.select(*COLUMNS, row_key().alias("key"))
+    leaks = jobs.benchmark_leaks(keyed, jobs.read(spark, sf_dir, "benchmark"), "key")
+    return keyed.join(leaks.select("key").distinct(), "key", "left_anti").select(*COLUMNS)
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -8,7 +8,6 @@ the average over all its windows, weighted by their length. The network is train
 
 from __future__ import annotations
 
-import re
 from typing import NamedTuple
 
 import numpy as np
@@ -22,7 +21,6 @@ WIDTHS = (2, 3, 4)
 FILTERS = 16  # of each width
 EMBED = 8
 SAMPLE_ROWS = 6000  # labelled texts that a network is trained on at most
-LETTER = re.compile(r"[^\W\d_]")
 
 
 class Network(NamedTuple):
@@ -128,14 +126,14 @@ def identify_languages(docs: DataFrame, net: Network | None, id_col: str = "doc_
     every text when there is no network. Repeated rows stay repeated; other
     columns are not carried.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(net)
+    shared = docs.sparkSession.sparkContext.broadcast(net and tuple(net))  # plain, so that workers can read it without this package
 
     def make():
-        net = shared.value
+        net = shared.value and Network(*shared.value)
 
         def identify(texts: list[bytes]) -> dict[str, list]:
             langs, scores = ["und"] * len(texts), [0.0] * len(texts)
-            known = [i for i, t in enumerate(texts) if net and LETTER.search(t.decode())]
+            known = [i for i, t in enumerate(texts) if net and any(map(str.isalpha, t.decode()))]
             if known:
                 cut = [windows(texts[i]) for i in known]
                 rows = np.concatenate(cut)

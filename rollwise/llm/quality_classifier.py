@@ -112,7 +112,7 @@ def score_quality(docs: DataFrame, model: Model, text_col: str = "text",
 
     Null and empty texts are scored alike. Repeated rows stay repeated.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    shared = docs.sparkSession.sparkContext.broadcast(tuple(model))  # plain, so that workers can read it without this package
 
     def make():
         weights, slope, offset = shared.value

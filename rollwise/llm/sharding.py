@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from rollwise.llm.common import Workspace
 
 PROBES = 256  # candidate boundaries for each wanted one and round
+TOGETHER = 0.1  # of a shard: equal texts up to this size are never split
 CELL_ROWS = 5000  # rows of a shard that one task numbers, on average
 LOWEST = -(1 << 63)
 
@@ -43,7 +44,7 @@ def find_boundaries(keys: DataFrame, shards: int, tolerance: float) -> list[tupl
 
     A boundary is accepted when the bytes below it are within ``tolerance``
     shard sizes of the even split. Boundaries between different texts are tried first, so
-    equal texts stay together unless their group is too large for that. Only
+    equal texts stay together unless their group is a large part of a shard. Only
     counts reach the driver, at most PROBES for each boundary in a round.
     """
     total, low, high = keys.agg(F.sum("size"), F.min("text_key"), F.max("text_key")).first()
@@ -75,7 +76,8 @@ def find_boundaries(keys: DataFrame, shards: int, tolerance: float) -> list[tupl
                     break
                 below += size
             before, after = abs(wanted[j] - below), abs(below + size - wanted[j])
-            whole = first == last and s.text is not None  # rows that no key tells apart
+            # Rows that no key tells apart, or a group of equal texts that is too small to matter.
+            whole = first == last and (s.text is not None or size <= TOGETHER * total / shards)
             if min(before, after) <= slack or whole:
                 edge = first if before <= after else last + 1
                 found[j] = (edge, LOWEST) if s.text is None else (s.text, edge)
@@ -93,14 +95,15 @@ def shard_documents(docs: DataFrame, shards: int = 8, id_col: str = "doc_id", te
 
     ``size`` is the text's UTF-8 bytes plus one; a null text has size one and
     counts as empty. Shards have nearly equal sizes: each end is within
-    ``tolerance`` shard sizes of the even split, or as near as the document there allows. Rows
+    ``tolerance`` shard sizes of the even split, or as near as the document there, or its group of
+    equal texts, allows. Such a group is split only if it is larger than a tenth of a shard. Rows
     with equal id and text stay in one shard. Columns of ``docs`` named like the
     new ones are replaced.
     """
     ws = Workspace(docs.sparkSession, "shards")
     text = F.coalesce(F.col(text_col), F.lit(""))
-    keyed = (docs.withColumn("size", F.octet_length(text).cast("bigint") + 1)
-             .withColumn("text_key", text_key(text)).withColumn("id_key", F.shiftright(F.xxhash64(id_col), 1)))
+    keyed = docs.select(F.struct(*docs.columns).alias("row"), (F.octet_length(text).cast("bigint") + 1).alias("size"),
+                        text_key(text).alias("text_key"), F.shiftright(F.xxhash64(id_col), 1).alias("id_key"))
     keys = ws.save(keyed.select("text_key", "id_key", "size"), "keys")
     cells = max(1, keys.count() // (shards * CELL_ROWS))
     shard = F.lit(0)
@@ -114,5 +117,5 @@ def shard_documents(docs: DataFrame, shards: int = 8, id_col: str = "doc_id", te
     within = Window.partitionBy("shard", "cell").orderBy("id_key", "text_key")
     return (keyed.withColumns(placed).withColumn("place", F.row_number().over(within) - 1)
             .join(starts, ["shard", "cell"])
-            .select(*[c for c in docs.columns if c not in ("size", "shard", "slot")],
+            .select(*[F.col("row")[c].alias(c) for c in docs.columns if c not in ("size", "shard", "slot")],
                     "size", "shard", (F.col("start") + F.col("place")).alias("slot")))

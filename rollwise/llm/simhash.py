@@ -96,8 +96,11 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     ws = Workspace(docs.sparkSession, "simhash")
     marked = ws.save(fingerprints(docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")),
                                   "id", "text", shingle), "fingerprints")
-    classes = ws.save(marked.groupBy("fingerprint").agg(F.min("id").alias("rep")).where("rep IS NOT NULL"), "classes")
-    linked = connected_components(close_pairs(classes, max_distance, ws), ws)
-    components = ws.save(classes.join(linked, classes.rep == linked.node, "left")
-                         .select("fingerprint", F.coalesce("component", "rep").alias("component_id")), "components")
+    classes = ws.save(marked.groupBy("fingerprint").agg(F.min("id").alias("least")), "classes")
+    alone = classes.select("fingerprint", F.col("fingerprint").alias("rep"))
+    linked = connected_components(close_pairs(alone, max_distance, ws), ws)
+    rooted = ws.save(classes.join(linked, classes.fingerprint == linked.node, "left")
+                     .select("fingerprint", "least", F.coalesce("component", "fingerprint").alias("root")), "roots")
+    smallest = ws.save(rooted.groupBy("root").agg(F.min("least").alias("component_id")), "smallest")
+    components = ws.save(rooted.join(smallest, "root").select("fingerprint", "component_id"), "components")
     return marked.join(components, "fingerprint", "left").select(F.col("id").alias(id_col), "fingerprint", "component_id")

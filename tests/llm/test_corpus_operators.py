@@ -196,6 +196,30 @@ def test_a_huge_group_of_equal_texts_is_split(spark):
     assert len(sizes) == 8 and max(sizes) / min(sizes) < 1.02
 
 
+def test_a_small_group_of_equal_texts_stays_together(spark):
+    rows = [(1000 * g + i, prose(g, 8), i, "a", "b") for g in range(200) for i in range(10)]
+    table = spark.createDataFrame(rows, "doc_id BIGINT, text STRING, start INT, text_key STRING, cell STRING")
+    found = shard_documents(table, 8)
+    assert found.columns == [*table.columns, "size", "shard", "slot"]
+    placed = found.collect()
+    assert len({(r.text, r.shard) for r in placed}) == len({r.text for r in placed})
+    assert {tuple(r)[:5] for r in placed} == set(rows)
+
+
+def test_rows_without_an_id_link_documents(spark):
+    def apart(a: str, b: str) -> int:
+        return (simhash(a) ^ simhash(b)).bit_count()
+
+    words, limit = prose(1, 400).split(), 4
+    steps = [" ".join(["other"] * n + words[n:]) for n in range(0, 60)]
+    first = steps[0]
+    middle, last = next((b, c) for b in steps for c in steps if 0 < apart(first, b) <= limit
+                        and apart(b, c) <= limit < apart(first, c))
+    docs = spark.createDataFrame([(1, first), (None, middle), (2, last), (None, prose(9, 50))], "doc_id BIGINT, text STRING")
+    found = near_duplicates(docs, max_distance=limit).collect()
+    assert sorted((r.doc_id or 0, r.component_id or 0) for r in found) == [(0, 0), (0, 1), (1, 1), (2, 1)]
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], SCHEMA)
     assert not near_duplicates(none).collect()

@@ -48,5 +48,7 @@ def test_language_of_odd_rows(spark, sf001):
     assert len(found) == len(odd_rows())
     assert {r.lang_pred for r in found if r.doc_id in (0, 1, 2, 11)} == {"und"}
     assert all(0 <= r.score <= 1 for r in found)
+    signs = spark.createDataFrame([(1, "½ ² ①"), (2, "Ⅷ 12_")], "doc_id BIGINT, text STRING")
+    assert {r.lang_pred for r in identify_languages(signs, net).collect()} == {"und"}
     assert train_languages(docs.limit(0), docs.doc_id.isNotNull()) is None
     assert {r.lang_pred for r in identify_languages(odd, None).collect()} == {"und"}

@@ -33,3 +33,19 @@ def test_one_row_of_each_near_duplicate_group_is_kept(spark, sf001):
         [(7, long), (None, other), (None, third), (3, None)], key=str)
     left = corpus_pipeline.drop_repeated_passages(spark, kept, sf001).where("text IS NOT NULL").collect()
     assert {r.text for r in left} == {long, other, third}
+
+
+def test_leaks_are_judged_by_row(spark, sf001):
+    leak = max((r.text for r in jobs.read(spark, sf001, "benchmark").collect()), key=len)
+    clean = prose(5, 90)
+    rows = [(None, f"{prose(4, 9)} {leak}"), (1, leak), (1, clean), (None, clean), (2, None), (2, None)]
+    docs = spark.createDataFrame([(i, t, "en", "a", 5, "more") for i, t in rows],
+                                 "doc_id BIGINT, text STRING, lang STRING, source STRING, n_chars BIGINT, key STRING")
+    kept = corpus_pipeline.drop_benchmark_leaks(spark, docs, sf001).collect()
+    assert sorted(((r.doc_id, r.text) for r in kept), key=str) == sorted([(1, clean), (None, clean), (2, None), (2, None)], key=str)
+
+
+def test_stages_take_an_empty_table(spark, sf001):
+    docs = jobs.read(spark, sf001, "documents").limit(0)
+    for _, stage in corpus_pipeline.STAGES:
+        assert not stage(spark, docs, sf001).collect()
