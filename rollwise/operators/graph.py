@@ -82,6 +82,18 @@ def initial_ranks(graph: LinkGraph, value: float = 1.0) -> DataFrame:
     return graph.nodes.select("node", F.lit(value).cast("double").alias("rank"))
 
 
+def starting_ranks(edges: DataFrame, saved: DataFrame) -> DataFrame:
+    """Ranks ``(node, rank)`` to start from, taken from an earlier run's ``saved`` ranks.
+
+    Pages that the graph no longer has are left out. A page without a rank above
+    zero starts at the mean of those that have one, or at 1 if none has.
+    """
+    nodes = edges.select(F.col("src").alias("node")).union(edges.select(F.col("dst").alias("node"))).distinct()
+    known = nodes.join(saved.filter("rank > 0").select("node", "rank"), "node", "left").checkpoint(eager=True)
+    mean = known.agg(F.avg("rank")).first()[0]
+    return known.fillna({"rank": 1.0 if mean is None else mean})
+
+
 def _sum_columns():
     return [F.sum(F.when(F.col("has_out"), F.col("rank")).otherwise(0.0)).alias("s"),
             F.sum(F.when(~F.col("has_out"), F.col("rank")).otherwise(0.0)).alias("d")]
@@ -129,10 +141,10 @@ def normalize_ranks(ranks: DataFrame) -> DataFrame:
     return ranks.select("node", (F.col("rank") / F.lit(total)).alias("rank"))
 
 
-def ranks_text(ranks: DataFrame) -> DataFrame:
-    """Text form ``node TAB rank`` with the rank rounded half-even to six decimals."""
+def ranks_text(ranks: DataFrame, decimals: int = 6) -> DataFrame:
+    """Text form ``node TAB rank`` with the rank rounded half-even to six decimals, or to as many as asked for."""
     return ranks.select(F.concat_ws("\t", F.col("node").cast("string"),
-                                    F.format_string("%.6f", F.bround("rank", 6))).alias("value"))
+                                    F.format_string(f"%.{decimals}f", F.bround("rank", decimals))).alias("value"))
 
 
 class RoundStore:

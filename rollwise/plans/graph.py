@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rollwise.operators.graph import (
     initial_ranks, normalize_ranks, pagerank, pagerank_converged, pagerank_step, prepare_graph, ranks_text,
-    transition_weights,
+    starting_ranks, transition_weights,
 )
 from rollwise.session import work_dir
-from rollwise.sources.graph import load_graph
+from rollwise.sources.graph import load_graph, load_ranks
 from rollwise.sources.sinks import publish, replace_table
 from rollwise.sources.tables import read_table
 
@@ -75,6 +75,22 @@ def pagerank_converged_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return pagerank_converged(edges, 1e-4, 100, 0.85, state_dir=work_dir(spark, "pagerank-converged"))
 
 
+def refresh_pagerank_job(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
+    """PageRank of today's links from the ranks that an earlier run saved: ``(node, start_rank, rank)``.
+
+    Both ranks are shares of their sum. ``out`` gets bad rank lines with their
+    reason under ``rejects``, and under ``ranks`` a rank file for the next run, with
+    enough decimals for graphs of many pages.
+    """
+    loaded, edges = load_ranks(read_table(spark, tables_dir, "rank_lines")), _edges(spark, tables_dir)
+    start = starting_ranks(edges, loaded.rows)
+    ranks = pagerank(edges, 15, 0.85, "coded", init=start, state_dir=work_dir(spark, "pagerank-refresh"))
+    if out:
+        replace_table(loaded.rejects, f"{out}/rejects")
+        publish(lambda w, p: w.text(p), ranks_text(ranks, 17), f"{out}/ranks")
+    return normalize_ranks(start).withColumnRenamed("rank", "start_rank").join(ranks, "node")
+
+
 LOAD_GRAPH_SQL = r"""
 WITH s AS (
   SELECT line_no, string_split_regex(regexp_replace(line, '^ +| +$', '', 'g'), '[\t,]') AS p
@@ -95,9 +111,18 @@ links AS (SELECT DISTINCT src, dst FROM e)
 """
 
 
-def _rounds_sql(rounds: int, mode: str, d: float = 0.85) -> str:
+LOAD_RANKS_SQL = r"""
+SELECT node, arg_max(rank, line_no) AS rank FROM (
+  SELECT line_no, TRY_CAST(p[1] AS BIGINT) AS node, TRY_CAST(p[2] AS DOUBLE) AS rank
+  FROM (SELECT line_no, string_split_regex(regexp_replace(line, '^ +| +$', '', 'g'), '[\t,]') AS p FROM rank_lines)
+  WHERE len(p) = 2 AND regexp_full_match(p[1], '[0-9]+') AND regexp_full_match(p[2], '[0-9]+([.][0-9]+)?'))
+WHERE node IS NOT NULL AND rank < 1e15 GROUP BY node
+"""
+
+
+def _rounds_sql(rounds: int, mode: str, d: float = 0.85, start: str = "SELECT node, 1.0::DOUBLE AS rank FROM nodes") -> str:
     deg = "deg_rows" if mode == "coded" else "deg_links"
-    ctes = [_GRAPH_CTES, "r0 AS (SELECT node, 1.0::DOUBLE AS rank FROM nodes)"]
+    ctes = [_GRAPH_CTES, f"r0 AS ({start})"]
     for k in range(1, rounds + 1):
         p = f"r{k - 1}"
         dangling = (f" + (SELECT coalesce(sum(rank), 0) FROM {p} WHERE node NOT IN (SELECT src FROM {deg})) "
@@ -128,3 +153,9 @@ PAGERANK_SQL = _rounds_sql(15, "coded") + "\nSELECT node, rank / (SELECT sum(ran
 
 PAGERANK_STANDARD_SQL = (_rounds_sql(15, "standard")
                          + "\nSELECT node, rank / (SELECT sum(rank) FROM r15) AS rank FROM r15")
+
+REFRESH_PAGERANK_SQL = _rounds_sql(15, "coded", start=f"""
+  SELECT node, coalesce(rank, avg(rank) OVER (), 1.0) AS rank
+  FROM nodes LEFT JOIN (SELECT * FROM ({LOAD_RANKS_SQL}) WHERE rank > 0) USING (node)""") + """
+SELECT node, r0.rank / (SELECT sum(rank) FROM r0) AS start_rank, r15.rank / (SELECT sum(rank) FROM r15) AS rank
+FROM r0 JOIN r15 USING (node)"""

@@ -3,7 +3,7 @@ quarantine for bad lines, and writers for the job outputs."""
 
 from rollwise.sources.tables import RAW_SCHEMAS, read_table, read_lines, read_messages, Loaded
 from rollwise.sources.calls import parse_call_lines, load_calls, load_contacts
-from rollwise.sources.graph import load_graph
+from rollwise.sources.graph import load_graph, load_ranks
 from rollwise.sources.catalog import (
     load_products, load_rating_events, load_ratings, parse_rating_fields, parse_rating_messages,
 )
@@ -12,7 +12,7 @@ from rollwise.sources.sinks import publish, read_latest, replace_table, write_de
 
 __all__ = [
     "RAW_SCHEMAS", "read_table", "read_lines", "read_messages", "Loaded", "parse_call_lines", "load_calls",
-    "load_contacts", "load_graph", "load_products", "load_rating_events", "load_ratings",
+    "load_contacts", "load_graph", "load_ranks", "load_products", "load_rating_events", "load_ratings",
     "parse_rating_fields", "parse_rating_messages", "load_readings", "publish", "read_latest",
     "replace_table", "write_delimited", "write_jdbc",
 ]

@@ -23,6 +23,7 @@ RAW_SCHEMAS: dict[str, str] = {
     "reading_lines": ("line_no BIGINT, source_file STRING, line STRING"),
     "text_lines": ("line_no BIGINT, source_file STRING, line STRING"),
     "link_lines": ("line_no BIGINT, line STRING"),
+    "rank_lines": ("line_no BIGINT, line STRING"),
     "product_lines": ("line_no BIGINT, line STRING"),
     "rating_lines": ("line_no BIGINT, line STRING"),
     "rating_feed": (

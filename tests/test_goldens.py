@@ -24,7 +24,7 @@ from rollwise.operators.popularity import average_scores, popular_products
 from rollwise.operators.tfidf import cosine_above, tag_tfidf_exact
 from rollwise.sources.calls import load_calls, load_contacts
 from rollwise.sources.catalog import load_products, load_ratings
-from rollwise.sources.graph import load_graph
+from rollwise.sources.graph import load_graph, load_ranks
 from rollwise.sources.readings import load_readings
 
 A, B, Cc = "10000000001", "10000000002", "10000000003"
@@ -189,6 +189,23 @@ def test_pagerank_goldens(spark):
     assert _ranks(G.pagerank_step(g, once, d=1.0)) == [0.75, 1.25, 1.75, 0.25]
 
 
+def test_pagerank_starts_from_saved_ranks(spark, scratch_dir):
+    lines = ["1\t6", " 2,2.0 ", "2,9", "9,4", "1,-3", "x,1", "3", "", None, "3,0.000", "1,1e3", "4\t1000000000000000"]
+    order = [7, 8, 3, *range(10, 19)]
+    saved = load_ranks(spark.createDataFrame(list(zip(order, lines)), "line_no BIGINT, line STRING"))
+    assert {(r.node, r.rank) for r in saved.rows.collect()} == {(1, 6.0), (2, 2.0), (9, 4.0), (3, 0.0)}
+    assert {r.line for r in saved.rejects.collect()} == {"1,-3", "x,1", "3", "1,1e3", "4\t1000000000000000"}
+    edges = load_graph(_edges(spark, [(1, 2), (2, 1), (3, 1)])).rows
+    start = G.starting_ranks(edges, saved.rows)
+    assert _ranks(G.normalize_ranks(start)) == [0.5, 0.166667, 0.333333]
+    ranks = G.pagerank(edges, init=start)
+    assert _ranks(ranks) == [0.485306, 0.464694, 0.05]
+    assert _ranks(G.starting_ranks(edges, saved.rows.limit(0))) == [1.0, 1.0, 1.0]
+    text = G.ranks_text(ranks, 17).select(F.monotonically_increasing_id().alias("line_no"), F.col("value").alias("line"))
+    again = load_ranks(text)
+    assert not again.rejects.count() and _ranks(again.rows) == _ranks(ranks)
+
+
 def test_pagerank_resumes_from_saved_round(spark, scratch_dir):
     edges = load_graph(_edges(spark, [(1, 2), (1, 3), (1, 4), (2, 3), (2, 4), (3, 4), (4, 2)])).rows
     state = f"{scratch_dir}/state"
