@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from rollwise.sources.calls import parse_call_lines
 from rollwise.sources.catalog import parse_rating_messages
 from rollwise.sources.tables import read_messages
-from rollwise.streaming.common import read_batches, start_batches, write_batch
+from rollwise.streaming.common import fold_batches, read_batches, start_batches, write_batch
 
 INTAKE_SCHEMA = ("feed_partition INT, msg_offset BIGINT, log_time TIMESTAMP_NTZ, verdict STRING, deliveries BIGINT")
 
@@ -37,11 +37,19 @@ def track_topic(messages: DataFrame, parse: Callable[[DataFrame], DataFrame], st
     def handle(batch: DataFrame, batch_id: int) -> None:
         noted = parse(batch).groupBy("feed_partition", "msg_offset").agg(
             F.max("log_time").alias("log_time"), F.min(verdict).alias("verdict"), F.count(F.lit(1)).alias("deliveries"))
+        fold_batches(messages.sparkSession, store, INTAKE_SCHEMA, batch_id, _merge_notes)
         write_batch(noted, store, batch_id)
 
     return start_batches(messages, handle, checkpoint, trigger)
 
 
+def _merge_notes(rows: DataFrame) -> DataFrame:
+    """One row for each message, from its notes in all batches."""
+    return rows.groupBy("feed_partition", "msg_offset").agg(
+        F.max("log_time").alias("log_time"), F.min("verdict").alias("verdict"), F.sum("deliveries").alias("deliveries"),
+        F.max("batch_id").alias("batch_id"))
+
+
 def read_intake(spark: SparkSession, topic: str, store: str) -> DataFrame:
     """One row for each partition of a topic, over all its messages so far.
 
@@ -49,8 +57,7 @@ def read_intake(spark: SparkSession, topic: str, store: str) -> DataFrame:
     beyond the first, ``missing`` the offsets between the first and the last
     that never came.
     """
-    messages = read_batches(spark, store, INTAKE_SCHEMA).groupBy("feed_partition", "msg_offset").agg(
-        F.max("log_time").alias("log_time"), F.min("verdict").alias("verdict"), F.sum("deliveries").alias("deliveries"))
+    messages = _merge_notes(read_batches(spark, store, INTAKE_SCHEMA))
     count = F.count(F.lit(1))
     first, last = F.min("msg_offset"), F.max("msg_offset")
     return messages.groupBy(F.lit(topic).alias("topic"), "feed_partition").agg(

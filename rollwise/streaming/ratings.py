@@ -16,7 +16,7 @@ from rollwise.operators.live import candidate_products, recent_ratings, score_ca
 from rollwise.operators.nesting import REC_TYPE, nest_recommendations
 from rollwise.sources.catalog import FEED_ID, RATING_EVENT_COLUMNS, parse_rating_messages
 from rollwise.sources.sinks import replace_table
-from rollwise.streaming.common import read_batches, resolve_latest, start_batches, write_batch
+from rollwise.streaming.common import fold_batches, read_batches, resolve_latest, start_batches, write_batch
 
 EVENT_SCHEMA = ("feed_partition INT, msg_offset BIGINT, log_time TIMESTAMP_NTZ, uid INT, pid INT, "
                 "score DOUBLE, ts TIMESTAMP_NTZ, user_bucket INT")
@@ -48,6 +48,8 @@ def store_rating_events(feed: DataFrame, events: str, quarantine: str, checkpoin
                         trigger: dict | None = None) -> StreamingQuery:
     """Persist valid events (one row per message per batch) and quarantine bad ones."""
     def handle(batch: DataFrame, batch_id: int) -> None:
+        fold_batches(batch.sparkSession, events, EVENT_SCHEMA, batch_id,
+                     lambda rows: rows.dropDuplicates(FEED_ID), ("user_bucket",))
         write_batch(_with_user_bucket(_batch_events(batch, quarantine, batch_id)), events, batch_id, ("user_bucket",))
 
     return start_batches(feed, handle, checkpoint, trigger)
@@ -73,12 +75,12 @@ def track_recent_ratings(events: DataFrame, n: int = 20) -> DataFrame:
     changed in the batch (update mode).
     """
     state_schema = ("ts ARRAY<BIGINT>, fp ARRAY<INT>, off ARRAY<BIGINT>, pid ARRAY<INT>, score ARRAY<DOUBLE>")
-    keyed = events.select("uid", "pid", "score", F.unix_micros(F.col("ts").cast("timestamp")).alias("ts_us"),
-                          "feed_partition", "msg_offset")
+    keyed = events.select("uid", "pid", "score", "ts", "feed_partition", "msg_offset")
 
     def update(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
         cols = ["ts_us", "feed_partition", "msg_offset", "pid", "score"]
-        frames = [b[cols] for b in batches]
+        # Times have no zone, so they are counted as they are written, whatever the session's zone.
+        frames = [b.assign(ts_us=b["ts"].astype("datetime64[us]").astype("int64"))[cols] for b in batches]
         before = None
         if state.exists:
             ts, fp, off, pid, score = state.get
@@ -101,9 +103,14 @@ def track_recent_ratings(events: DataFrame, n: int = 20) -> DataFrame:
         update, RECENT_SCHEMA, state_schema, "update", GroupStateTimeout.NoTimeout)
 
 
+def _newest_recent(rows: DataFrame) -> DataFrame:
+    return resolve_latest(rows, ["uid"], ["batch_id"], ["recent"])
+
+
 def write_recent_lists(recent: DataFrame, out: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """Store each batch's changed recent lists in its own partition."""
     def handle(batch: DataFrame, batch_id: int) -> None:
+        fold_batches(batch.sparkSession, out, RECENT_SCHEMA, batch_id, _newest_recent)
         write_batch(batch, out, batch_id)
 
     writer = (recent.writeStream.outputMode("update").foreachBatch(handle)
@@ -113,8 +120,7 @@ def write_recent_lists(recent: DataFrame, out: str, checkpoint: str, trigger: di
 
 def read_recent_lists(spark: SparkSession, out: str) -> DataFrame:
     """Each user's newest recent list."""
-    rows = read_batches(spark, out, RECENT_SCHEMA)
-    return resolve_latest(rows, ["uid"], ["batch_id"], ["recent"]).select("uid", "recent")
+    return _newest_recent(read_batches(spark, out, RECENT_SCHEMA)).select("uid", "recent")
 
 
 def recommend_batch(batch_events: DataFrame, arrived: DataFrame, ratings: DataFrame, sims: DataFrame,
@@ -147,6 +153,8 @@ def stream_recommendations(feed: DataFrame, ratings: DataFrame, sims: DataFrame,
     """
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
+        fold_batches(spark, events, EVENT_SCHEMA, batch_id, lambda rows: rows.dropDuplicates(FEED_ID), ("user_bucket",))
+        fold_batches(spark, lists, LISTS_SCHEMA, batch_id, _newest_lists)
         stored = _with_user_bucket(_batch_events(batch, quarantine, batch_id)).persist()
         write_batch(stored, events, batch_id, ("user_bucket",))
         buckets = [r.user_bucket for r in stored.select("user_bucket").distinct().collect()]
@@ -159,10 +167,13 @@ def stream_recommendations(feed: DataFrame, ratings: DataFrame, sims: DataFrame,
     return start_batches(feed, handle, checkpoint, trigger)
 
 
+def _newest_lists(rows: DataFrame) -> DataFrame:
+    return resolve_latest(rows, ["uid"], ["batch_id"], ["recs"])
+
+
 def read_latest_lists(spark: SparkSession, lists: str) -> DataFrame:
     """Every user's newest published list (possibly empty)."""
-    rows = read_batches(spark, lists, LISTS_SCHEMA)
-    return resolve_latest(rows, ["uid"], ["batch_id"], ["recs"]).select("uid", "recs")
+    return _newest_lists(read_batches(spark, lists, LISTS_SCHEMA)).select("uid", "recs")
 
 
 def compact_lists(spark: SparkSession, lists: str, new_path: str) -> DataFrame:
