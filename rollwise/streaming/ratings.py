@@ -16,7 +16,9 @@ from rollwise.operators.live import candidate_products, recent_ratings, score_ca
 from rollwise.operators.nesting import REC_TYPE, nest_recommendations
 from rollwise.sources.catalog import FEED_ID, RATING_EVENT_COLUMNS, parse_rating_messages
 from rollwise.sources.sinks import replace_table
-from rollwise.streaming.common import fold_batches, read_batches, resolve_latest, start_batches, write_batch
+from rollwise.streaming.common import (
+    fold_batches, read_batches, read_stream, resolve_latest, start_batches, write_batch,
+)
 
 EVENT_SCHEMA = ("feed_partition INT, msg_offset BIGINT, log_time TIMESTAMP_NTZ, uid INT, pid INT, "
                 "score DOUBLE, ts TIMESTAMP_NTZ, user_bucket INT")
@@ -143,28 +145,50 @@ def recommend_batch(batch_events: DataFrame, arrived: DataFrame, ratings: DataFr
     return scored, nest_recommendations(scored, "uid", "pid", "score", keys=users)
 
 
-def stream_recommendations(feed: DataFrame, ratings: DataFrame, sims: DataFrame, events: str, lists: str,
+def _user_histories(feed: DataFrame, rated: DataFrame) -> DataFrame:
+    """Each user's live events and earlier rated products so far, kept in Spark's state under the user.
+
+    ``last`` is the time of the batch that brought the user's last event and ``now`` that of
+    the current one. Bad messages are keys of their own.
+    """
+    parsed = parse_rating_messages(feed).filter(~F.col("skip"))
+    bad = F.col("reason").isNotNull()
+    event = F.struct(*[c for c in RATING_EVENT_COLUMNS if c != "uid"])
+    live = parsed.select(F.when(~bad, F.col("uid")).alias("uid"), F.when(~bad, event).alias("event"),
+                         F.when(bad, F.struct(*FEED_ID, "log_time", "value", "reason")).alias("bad"),
+                         F.lit(None).cast("int").alias("rated"), F.current_timestamp().alias("seen"))
+    rows = live.unionByName(rated.select("uid", F.col("pid").alias("rated")), allowMissingColumns=True)
+    return (rows.groupBy("uid", "bad").agg(F.collect_set("event").alias("events"), F.collect_set("rated").alias("rated"),
+                                           F.max("seen").alias("last"), F.min("seen").alias("first"))
+                .withColumn("now", F.current_timestamp()))
+
+
+def stream_recommendations(feed: DataFrame, ratings: DataFrame, sims: DataFrame, history: str, lists: str,
                            quarantine: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """Every trigger interval, recompute and publish the list of each user who rated something.
 
-    The static rating table and the similarity table are read once per run
-    (cache them before starting); streamed events join the rated set. Each
-    batch stores its events and its users' lists in its own partitions.
+    Streaming state holds what each user has rated. It starts from ``ratings``, which the first run
+    stores under ``history`` and streams into the state, and grows with the
+    feed, so a batch reads neither that table nor earlier events. The similarity
+    table is read in each batch (cache it before starting). Each batch
+    stores its users' lists in its own folder.
     """
+    spark = ratings.sparkSession
+    start = replace_table(ratings.select("uid", "pid").distinct(), history, label="start")
+
     def handle(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        fold_batches(spark, events, EVENT_SCHEMA, batch_id, lambda rows: rows.dropDuplicates(FEED_ID), ("user_bucket",))
-        fold_batches(spark, lists, LISTS_SCHEMA, batch_id, _newest_lists)
-        stored = _with_user_bucket(_batch_events(batch, quarantine, batch_id)).persist()
-        write_batch(stored, events, batch_id, ("user_bucket",))
-        buckets = [r.user_bucket for r in stored.select("user_bucket").distinct().collect()]
-        arrived = read_events(spark, events, before=batch_id + 1, buckets=buckets)
-        current = stored.drop("user_bucket")
-        _, nested = recommend_batch(current, arrived, ratings, sims)
+        fold_batches(batch.sparkSession, lists, LISTS_SCHEMA, batch_id, _newest_lists)
+        batch = batch.filter("last = now").persist()
+        write_batch(batch.filter("bad IS NOT NULL AND first = now").select("bad.*"), quarantine, batch_id)
+        users = batch.filter("bad IS NULL")
+        arrived = users.select("uid", F.inline("events"))
+        rated = users.select("uid", F.explode("rated").alias("pid"))
+        _, nested = recommend_batch(users, arrived, rated, sims)
         write_batch(nested, lists, batch_id)
-        stored.unpersist()
+        batch.unpersist()
 
-    return start_batches(feed, handle, checkpoint, trigger)
+    known = read_stream(spark, start, "uid INT, pid INT")
+    return start_batches(_user_histories(feed, known), handle, checkpoint, trigger, output_mode="update")
 
 
 def _newest_lists(rows: DataFrame) -> DataFrame:
