@@ -5,7 +5,12 @@ with terms in one global order, rarest first, a vector's suffix whose length
 is at most the threshold t can never reach t alone, so any pair with cosine
 above t shares a term in both vectors' prefixes. Candidate pairs therefore
 come from a self-join on prefix terms only, which keeps the commonest terms
-(placed last) out of the join, and every candidate is then scored exactly.
+(placed last) out of most prefixes, and every candidate is then scored exactly.
+The rarest term that two vectors share bounds their cosine: no term before it adds
+anything, so the product of the lengths of both vectors from that term on is the most they
+can reach. Pairs that meet at a term but can't pass by that bound are left to
+rarer terms. Vectors that meet at a heavy term are cut into parts, and each two
+parts meet for themselves, so a tag on half of all products makes no hot task.
 Products with identical vectors are collapsed to one vector first and their
 mutual pairs (cosine 1) are added back at the end. The vector tables are
 checkpointed once, since every later step reads them.
@@ -20,6 +25,8 @@ from pyspark.sql import functions as F
 TAG_SPACE = "[ \\t\\n\\r\\f]+"
 # Slack on the prefix bound so rounding can only lengthen prefixes.
 _BOUND_SLACK = 1e-9
+# Vectors in one part of a heavy term.
+HEAVY_TERM = 4096
 
 
 def tag_terms(products: DataFrame) -> DataFrame:
@@ -54,6 +61,25 @@ def tag_tfidf_hashed(products: DataFrame, num_features: int = 800) -> DataFrame:
     return weighted.select("pid", F.inline(F.filter(slots, lambda s: s["weight"] != 0.0)))
 
 
+def candidate_pairs(prefix: DataFrame, bound: float, heavy: int = HEAVY_TERM) -> DataFrame:
+    """Pairs ``(v1, v2)`` that share a term of ``prefix`` and can have a squared cosine above ``bound``.
+
+    ``prefix`` holds ``(vid, term, _tail)``, where ``_tail`` is the vector's squared length from
+    the term on. Vectors of a term are dealt over parts of about ``heavy``; each is sent once for every part.
+    """
+    parts = prefix.groupBy("term").agg(F.ceil(F.count(F.lit(1)) / heavy).cast("int").alias("parts")).filter("parts > 1")
+    own = F.pmod(F.xxhash64("vid"), F.coalesce("parts", F.lit(1))).cast("int")
+    dealt = prefix.join(parts, "term", "left").select(
+        "vid", "term", "_tail", own.alias("own"), F.explode(F.sequence(F.lit(0), F.coalesce("parts", F.lit(1)) - 1)).alias("met"))
+    left = dealt.filter("own <= met").select("term", F.col("own").alias("a"), F.col("met").alias("b"),
+                                             F.col("vid").alias("x"), F.col("_tail").alias("_tx"))
+    right = dealt.filter("met <= own").select("term", F.col("met").alias("a"), F.col("own").alias("b"),
+                                              F.col("vid").alias("y"), F.col("_tail").alias("_ty"))
+    return (left.join(right, ["term", "a", "b"])
+                .filter((F.col("_tx") * F.col("_ty") > bound) & F.expr("a < b OR x < y"))
+                .select(F.least("x", "y").alias("v1"), F.greatest("x", "y").alias("v2")).distinct())
+
+
 def cosine_above(weights: DataFrame, threshold: float = 0.4, term: str = "term") -> DataFrame:
     """Ordered pairs ``(pid, other_pid, sim)`` of different products with cosine strictly above ``threshold``.
 
@@ -76,10 +102,8 @@ def cosine_above(weights: DataFrame, threshold: float = 0.4, term: str = "term")
                   .rowsBetween(Window.currentRow, Window.unboundedFollowing))
     bound = (threshold - _BOUND_SLACK) ** 2
     prefix = (ordered.withColumn("_tail", F.sum(F.col("u") * F.col("u")).over(tail))
-                     .filter(F.col("_tail") > bound).select("vid", "term"))
-    cands = (prefix.alias("x").join(prefix.alias("y"), "term")
-                   .filter(F.col("x.vid") < F.col("y.vid"))
-                   .select(F.col("x.vid").alias("v1"), F.col("y.vid").alias("v2")).distinct())
+                     .filter(F.col("_tail") > bound).select("vid", "term", "_tail"))
+    cands = candidate_pairs(prefix, bound)
     maps = distinct_vecs.select("vid", F.map_from_entries("entries").alias("m"))
     dots = (cands.join(maps.withColumnRenamed("vid", "v1").withColumnRenamed("m", "m1"), "v1")
                  .join(maps.withColumnRenamed("vid", "v2").withColumnRenamed("m", "m2"), "v2")
