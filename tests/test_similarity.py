@@ -6,9 +6,12 @@ import math
 import random
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from rollwise.operators import tfidf
+from rollwise.operators import blocks, tfidf
+from rollwise.operators.factors import user_recommendations
 from rollwise.operators.tfidf import candidate_pairs, cosine_above, tag_tfidf_exact
 
 
@@ -44,3 +47,31 @@ def test_vectors_of_a_heavy_term_meet_in_small_parts(spark):
         found = Counter(map(tuple, candidate_pairs(prefix, 0.5, heavy).collect()))
         strong = sorted(v for v, _, tail in rows if tail > 0.5)
         assert found == Counter((x, y) for x in strong for y in strong if x < y)
+
+
+def test_short_products_are_skipped_and_lists_stay_exact(spark, monkeypatch):
+    rng = np.random.default_rng(2)
+    items = rng.normal(0, 1, (600, 4)) * np.exp(rng.normal(0, 1.5, (600, 1)))
+    items[:5] = 0
+    users = np.concatenate([rng.normal(0, 1, (90, 4)), np.zeros((2, 4))])
+    compared, meet = [], blocks.length_meetings
+
+    def counted(*args):
+        rows = meet(*args).cache()
+        sides = rows.groupBy("u", "a", "i", "b").agg(F.count_if("_left").alias("l"), F.count_if(~F.col("_left")).alias("r"))
+        compared.append(sides.agg(F.sum(F.col("l") * F.col("r"))).first()[0])
+        return rows
+
+    monkeypatch.setattr(blocks, "length_meetings", counted)
+    found = user_recommendations(
+        spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(users)], "uid BIGINT, factors ARRAY<DOUBLE>"),
+        spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(items)], "pid BIGINT, factors ARRAY<DOUBLE>"),
+        k=10, block_size=40)
+    scores, want = users @ items.T, {}
+    for u, row in enumerate(scores):
+        best = sorted((-s, i) for i, s in enumerate(row) if s >= 0)[:10]
+        want |= {(u, rank): (i, -s) for rank, (s, i) in enumerate(best, 1)}
+    got = {(r.uid, r["rank"]): (r.pid, r.score) for r in found.collect()}
+    assert {key: pid for key, (pid, _) in got.items()} == {key: pid for key, (pid, _) in want.items()}
+    assert all(got[key][1] == pytest.approx(want[key][1]) for key in want)
+    assert compared[0] < 0.4 * scores.size
