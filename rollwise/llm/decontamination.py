@@ -59,7 +59,8 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id
     Returns ``(id, item, start, n_shingles, distance, similarity)``: the window's
     first word counted from 0, its length, its SimHash distance from the item, and the weighted Jaccard
     similarity of their shingles. Documents without a leak have no row. Null
-    and empty texts leak nothing, and such items are leaked by none. Repeated
+    and empty texts leak nothing, and such items are leaked by none. The default ``radius`` misses
+    about one true leak in 100,000; with 64 no pair is discarded before the exact comparison. Repeated
     documents or items give one row; other columns are not carried.
     """
     ws = Workspace(docs.sparkSession, "decontamination")
@@ -68,18 +69,23 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id
     items = ws.save(items.withColumn("item_print", F.expr(SIMHASH_SQL.format("wanted")))
                     .withColumn("item_key", F.xxhash64("item", "wanted")), "prints")
     shingles = items.select("item_key", F.size("wanted").alias("length"), F.posexplode("wanted").alias("offset", "shingle"))
-    if shingles.count() <= BROADCAST_SHINGLES:
-        shingles = F.broadcast(shingles)
-
-    length = F.least("length", F.size("hashes"))
-    start = F.greatest(F.lit(0), F.least(F.col("at") - F.col("offset"), F.size("hashes") - length))
-    starts = (
-        docs.select(F.col(id_col).alias("id"), shingle_hashes(F.col(text_col)).alias("hashes"))
-        .select("id", "hashes", F.xxhash64("hashes").alias("doc"), F.posexplode("hashes").alias("at", "shingle"))
-        .join(shingles, "shingle")
-        .select("id", "doc", "item_key", start.alias("start"), length.alias("length"),
-                F.slice("hashes", start + 1, 2 * length).alias("stretch"))
-        .distinct())
+    few = shingles.count() <= BROADCAST_SHINGLES
+
+    length = F.least("length", "size")
+    start = F.greatest(F.lit(0), F.least(F.col("at") - F.col("offset"), F.col("size") - length))
+    stretch = F.slice("hashes", F.col("start") + 1, 2 * F.col("length")).alias("stretch")
+    hashed = docs.select(F.col(id_col).alias("id"), shingle_hashes(F.col(text_col)).alias("hashes"))
+    hashed = hashed.select("id", "hashes", F.xxhash64("hashes").alias("doc"), F.size("hashes").alias("size"))
+    place = F.posexplode("hashes").alias("at", "shingle")
+    if few:
+        met = hashed.select("id", "doc", "size", "hashes", place).join(F.broadcast(shingles), "shingle")
+        starts = met.select("id", "doc", "hashes", "item_key", start.alias("start"), length.alias("length"))
+        starts = starts.select("id", "doc", "item_key", "start", "length", stretch).distinct()
+    else:  # both sides are shuffled, so a document's hashes follow only where it shares shingles
+        met = hashed.select("id", "doc", "size", place).join(shingles, "shingle")
+        starts = met.select(F.col("id").alias("in"), F.col("doc").alias("of"), "item_key", start.alias("start"), length.alias("length"))
+        starts = starts.distinct().join(hashed.dropDuplicates(["id", "doc"]), F.expr("in <=> id AND of = doc")).select(
+            "id", "doc", "item_key", "start", "length", stretch)
     # Words put in, taken out or moved give an item several starts; the best window can lie between two of them.
     following = F.lead("start").over(Window.partitionBy("id", "doc", "item_key").orderBy("start"))
     last = F.when(F.col("next") < F.col("start") + 2 * F.col("length"),

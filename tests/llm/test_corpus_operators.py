@@ -9,8 +9,9 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 
-from rollwise.llm import jobs, recompression
+from rollwise.llm import decontamination, jobs, recompression
 from rollwise.llm.common import Workspace
 from rollwise.llm.components import connected_components
 from rollwise.llm.decontamination import benchmark_leaks
@@ -173,6 +174,16 @@ def test_leaks_equal_brute_force(spark, odd, sf001):
     assert held and held <= {(r.doc_id, r.item_id) for r in jobs.benchmark_leaks_job(spark, sf001).collect()}
 
 
+def test_leaks_are_the_same_for_a_large_benchmark(spark, odd, sf001, monkeypatch):
+    docs = jobs.read(spark, sf001, "documents").select("doc_id", "text").unionByName(odd.select("doc_id", "text"))
+    items = jobs.read(spark, sf001, "benchmark").unionByName(
+        odd.where("length(text) BETWEEN 5 AND 2000").select(F.col("doc_id").alias("item_id"), "text"))
+    want = sorted(map(str, benchmark_leaks(docs, items).collect()))
+    monkeypatch.setattr(decontamination, "BROADCAST_SHINGLES", 0)
+    assert sorted(map(str, benchmark_leaks(docs, items).collect())) == want
+    assert any("doc_id=None" in leak for leak in want)
+
+
 def test_shards(spark, odd, sf001, data_root):
     for folder in (sf001, f"{data_root}/sf0.1"):
         docs = {r.doc_id: r.text for r in jobs.read(spark, folder, "documents").collect()}
