@@ -188,21 +188,26 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     ``kept`` joins those left by one space. Texts with fewer words than a window,
     and null ones, lose nothing. Repeated rows count as separate documents, so long ones lose
     all their words. ``carry`` names further columns to return.
+
+    Equal texts share one key, a 128-bit digest, and their spans are compared once,
+    with the number of copies; work grows with the copies, not with pairs of them.
     """
     ws = Workspace(docs.sparkSession, "repeats")
     source = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), *[
-        F.col(c).alias(f"c{i}") for i, c in enumerate(carry)]).withColumn("doc", F.xxhash64("id", "text"))
+        F.col(c).alias(f"c{i}") for i, c in enumerate(carry)]).withColumn("doc", F.substring(F.unhex(F.sha2("text", 256)), 1, 16))
 
     found = ws.save(map_texts(source, "text", ["doc"],
                               "start INT, windows INT, times INT, anchor BIGINT, span BIGINT",
                               lambda: lambda texts: span_rows(texts, window)), "spans")
+    span = ["doc", "start", "windows", "times", "anchor", "span"]
     # Aggregates are stored before they are joined: Spark then splits the rows of a frequent name over several tasks.
     shared = ws.save(found.groupBy("anchor").agg(F.sum("times").alias("n")).where("n > 1").select("anchor"), "shared")
-    around = ws.save(found.join(shared, "anchor", "left_semi"), "around-shared")
+    around = ws.save(found.join(shared, "anchor", "left_semi").groupBy(*span).agg(F.count(F.lit(1)).alias("copies")), "around-shared")
     ws.drop("spans", "shared")
 
     place = F.struct("doc", "start")
-    equal = ws.save(around.groupBy("anchor", "span").agg(F.sum("times").alias("n"), F.min(place).alias("first")), "equal")
+    equal = ws.save(around.groupBy("anchor", "span").agg(
+        F.sum(F.col("times") * F.col("copies")).alias("n"), F.min(place).alias("first")), "equal")
     judged = ws.save(around.join(equal, ["anchor", "span"]).select(
         "doc", "start", "windows", "times", "anchor", (F.col("n") > 1).alias("repeated"),
         (place == F.col("first")).alias("is_first")), "judged")

@@ -132,6 +132,15 @@ def leaks_by_hand(docs: list[tuple], items: list[tuple], least: float = 0.8) ->
     return out
 
 
+def test_many_copies_of_one_row_are_compared_once(spark):
+    """Copies lose all words, and so does the part of another text that equals them."""
+    copied, own = prose(31, 60), prose(32, 50)
+    docs = spark.range(10_000).select(F.lit(7).cast("bigint").alias("doc_id"), F.lit(copied).alias("text"))
+    docs = docs.unionByName(spark.createDataFrame([(8, f"{own} {copied}"), (9, prose(33, 60))], "doc_id BIGINT, text STRING"))
+    found = recompression.remove_repeats(docs).groupBy("doc_id", "n_removed", "kept").count().collect()
+    assert sorted(map(tuple, found)) == [(7, 60, "", 10_000), (8, 60, own, 1), (9, 0, prose(33, 60), 1)]
+
+
 def test_leaks_equal_brute_force(spark, odd, sf001):
     items = [(i, prose(50 + i, 15 + 3 * i)) for i in range(12)] + [(90, None), (91, ""), (92, "just three words"), (None, prose(77, 20))]
     docs = []
