@@ -20,7 +20,7 @@ WINDOW = 256
 WIDTHS = (2, 3, 4)
 FILTERS = 16  # of each width
 EMBED = 8
-SAMPLE_ROWS = 6000  # labelled texts that a network is trained on at most
+SAMPLE_ROWS = 1500  # labelled texts that a network is trained on at most, each in whole
 
 
 class Network(NamedTuple):
@@ -56,12 +56,13 @@ def probabilities(net: Network, rows: np.ndarray) -> np.ndarray:
     return softmax(np.concatenate(pooled, axis=1) @ net.dense + net.dense_bias)
 
 
-def train(texts: list[bytes], names: list[str], epochs: int = 8, batch: int = 64, rate: float = 4e-3) -> Network:
-    """Train on one window of each text with Adam, from a fixed seed."""
+def train(texts: list[bytes], names: list[str], epochs: int = 4, batch: int = 64, rate: float = 4e-3) -> Network:
+    """Train on all windows of each text with Adam, from a fixed seed."""
     rng = np.random.default_rng(0)
     languages = sorted(set(names))
-    rows = np.concatenate([windows(t)[:1] for t in texts])
-    goal = np.eye(len(languages), dtype=np.float32)[[languages.index(n) for n in names]]
+    cut = [windows(t) for t in texts]
+    rows = np.concatenate(cut)
+    goal = np.eye(len(languages), dtype=np.float32)[np.repeat([languages.index(n) for n in names], [len(c) for c in cut])]
     scale = lambda *shape: (rng.standard_normal(shape) * (2 / shape[0]) ** 0.5).astype(np.float32)
     params = [rng.standard_normal((256, EMBED)).astype(np.float32) * 0.5]
     params += [scale(w * EMBED, FILTERS) for w in WIDTHS] + [np.zeros(FILTERS, np.float32) for _ in WIDTHS]
@@ -105,17 +106,15 @@ def train_languages(docs: DataFrame, usable: Column, id_col: str = "doc_id", tex
                     lang_col: str = "lang", sample_rows: int = SAMPLE_ROWS) -> Network | None:
     """Train on at most ``sample_rows`` texts that ``usable`` admits, chosen by a hash of their ids.
 
-    One window from anywhere in each text is used. Rows without a language or
-    text are ignored; without any other rows the result is None.
+    The sampled texts are used in whole. Rows without a language or text are
+    ignored; without any other rows the result is None.
     """
-    at = F.pmod(F.xxhash64(id_col, F.lit("window")), F.greatest(F.length(text_col) - WINDOW, F.lit(0)) + 1) + 1
-    known = docs.where(usable & F.col(lang_col).isNotNull()).withColumn("h", F.xxhash64(id_col))
+    known = docs.where(usable & F.col(lang_col).isNotNull() & (F.length(text_col) > 0)).withColumn("h", F.xxhash64(id_col))
     share = min(1.0, 1.2 * sample_rows / max(known.count(), 1))  # no more than about the sample leaves the executors
-    rows = (known.where((F.pmod("h", F.lit(1 << 30)) < int(share * (1 << 30))) & (F.length(text_col) > 0))
-            .select("h", F.col(lang_col).alias("lang"),
-                    F.substr(F.col(text_col), at.cast("int"), F.lit(WINDOW)).alias("part")).collect())
+    rows = (known.where(F.pmod("h", F.lit(1 << 30)) < int(share * (1 << 30)))
+            .select("h", F.col(lang_col).alias("lang"), F.col(text_col).alias("text")).collect())
     rows = sorted(rows)[:sample_rows]
-    return train([r.part.encode() for r in rows], [r.lang for r in rows]) if rows else None
+    return train([r.text.encode() for r in rows], [r.lang for r in rows]) if rows else None
 
 
 def identify_languages(docs: DataFrame, net: Network | None, id_col: str = "doc_id",
