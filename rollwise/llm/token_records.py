@@ -49,6 +49,31 @@ def masked_crc(data: bytes) -> bytes:
     return struct.pack(CHECK, ((crc >> 15 | crc << 17) + 0xA282EAD8) & 0xFFFFFFFF)
 
 
+def arrow_address(folder: str) -> str:
+    """The folder as pyarrow names it: Hadoop calls S3 stores ``s3a`` or ``s3n``."""
+    return re.sub("^s3[an]://", "s3://", folder)
+
+
+def open_folder(folder: str):
+    """The file system that holds a path or address, and the folder's path in it."""
+    from pyarrow import fs
+
+    return fs.FileSystem.from_uri(arrow_address(folder))
+
+
+def read_checked(stream, size: int) -> bytes:
+    data = stream.read(size)
+    if len(data) != size or stream.read(CHECK_SIZE) != masked_crc(data):
+        raise ValueError("a record is damaged")
+    return data
+
+
+def read_frame(stream, width: int) -> np.ndarray:
+    """Token ids of the frame at the stream's position."""
+    payload = read_checked(stream, struct.unpack(HEAD, read_checked(stream, HEAD_SIZE))[0])
+    return np.frombuffer(payload, f"<u{width}").astype("<u4")
+
+
 class ByteTokenizer:
     """Encodes texts with the tokenizers library, each distinct chunk once.
 
@@ -122,7 +147,6 @@ def write_records(docs: DataFrame, folder: str, ws: Workspace, end_id: int, id_c
     rows = docs.select(F.col(id_col).cast("bigint").alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        from pyarrow import fs
         from pyspark import TaskContext
 
         batch = next(batches, None)
@@ -130,7 +154,7 @@ def write_records(docs: DataFrame, folder: str, ws: Workspace, end_id: int, id_c
             return
         tokenizer = shared_tokenizer(path, end_id)
         end = end_id.to_bytes(tokenizer.width, "little")
-        store, root = fs.FileSystem.from_uri(folder)
+        store, root = open_folder(folder)
         store.create_dir(root, recursive=True)
         part = TaskContext.get().partitionId()
         name = f"part-{part:06d}-{uuid.uuid4().hex[:12]}"
@@ -156,7 +180,7 @@ def write_records(docs: DataFrame, folder: str, ws: Workspace, end_id: int, id_c
 
 
 def read_records(manifest: DataFrame, folder: str) -> DataFrame:
-    """``(id, start, ids BINARY)`` of every record; raises if a checksum fails.
+    """``(id, start, ids BINARY)`` of every record; raises if a checksum fails or an offset is wrong.
 
     ``start`` counts the ids of all records before; ``ids`` are little-endian
     unsigned 32-bit integers. The window over the manifest sees one row per file.
@@ -166,15 +190,7 @@ def read_records(manifest: DataFrame, folder: str) -> DataFrame:
     schema = "id BIGINT, start BIGINT, ids BINARY"
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        from pyarrow import fs
-
-        store, root = fs.FileSystem.from_uri(folder)
-
-        def checked(stream, size: int) -> bytes:
-            data = stream.read(size)
-            if len(data) != size or stream.read(CHECK_SIZE) != masked_crc(data):
-                raise ValueError("a record is damaged")
-            return data
+        store, root = open_folder(folder)
 
         def batch_of(rows: list[tuple]) -> pa.RecordBatch:
             ids, starts, tokens = zip(*rows)
@@ -183,13 +199,15 @@ def read_records(manifest: DataFrame, folder: str) -> DataFrame:
 
         for batch in batches:
             for file in batch.to_pylist():
-                start, rows, held = file["start"], [], 0
+                start, rows, held, position = file["start"], [], 0, 0
                 with store.open_input_stream(f"{root}/{file['records']}", buffer_size=1 << 20) as records, \
                         store.open_input_stream(f"{root}/{file['index']}", buffer_size=1 << 16) as index:
                     for _ in range(file["n_docs"]):
-                        doc_id, _ = struct.unpack(ENTRY, index.read(ENTRY_SIZE))
-                        payload = checked(records, struct.unpack(HEAD, checked(records, HEAD_SIZE))[0])
-                        ids = np.frombuffer(payload, f"<u{file['width']}").astype("<u4")
+                        doc_id, offset = struct.unpack(ENTRY, index.read(ENTRY_SIZE))
+                        if offset != position:
+                            raise ValueError("an index does not fit its records")
+                        ids = read_frame(records, file["width"])
+                        position += HEAD_SIZE + 2 * CHECK_SIZE + len(ids) * file["width"]
                         rows.append((None if doc_id == NO_ID else doc_id, start, ids.tobytes()))
                         start, held = start + len(ids), held + 4 * len(ids)
                         if held > PIECE_BYTES:
@@ -199,3 +217,52 @@ def read_records(manifest: DataFrame, folder: str) -> DataFrame:
                     yield batch_of(rows)
 
     return files.repartition(max(1, manifest.count())).mapInArrow(read, schema)
+
+
+def shuffled_records(manifest: DataFrame, folder: str, seed: int = 0) -> DataFrame:
+    """``(id, ids BINARY)`` of every record once, in an order that ``seed`` decides.
+
+    Only index entries are shuffled. Each task then takes its share of them in
+    order and fetches the frames by their offsets, from whichever files hold them.
+    """
+    def entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        store, root = open_folder(folder)
+        for batch in batches:
+            for file in batch.to_pylist():
+                with store.open_input_stream(f"{root}/{file['index']}") as index:
+                    while data := index.read(ENTRY_SIZE << 16):
+                        found = np.frombuffer(data, "<i8").reshape(-1, 2)
+                        yield pa.RecordBatch.from_pydict({
+                            "records": [file["records"]] * len(found), "width": pa.array([file["width"]] * len(found), pa.int32()),
+                            "part": pa.array([file["part"]] * len(found), pa.int32()), "id": found[:, 0], "offset": found[:, 1]})
+
+    def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        store, root = open_folder(folder)
+        name = stream = None
+        ids, tokens, held = [], [], 0
+
+        def fetched() -> pa.RecordBatch:
+            return pa.RecordBatch.from_pydict({"id": pa.array(ids, pa.int64()), "ids": pa.array(tokens, pa.binary())})
+
+        for batch in batches:
+            for entry in batch.to_pylist():
+                if entry["records"] != name:
+                    if stream:
+                        stream.close()
+                    name, stream = entry["records"], store.open_input_file(f"{root}/{entry['records']}")
+                stream.seek(entry["offset"])
+                ids.append(None if entry["id"] == NO_ID else entry["id"])
+                tokens.append(read_frame(stream, entry["width"]).tobytes())
+                held += len(tokens[-1])
+                if held > PIECE_BYTES:
+                    yield fetched()
+                    ids, tokens, held = [], [], 0
+        if stream:
+            stream.close()
+            yield fetched()
+
+    index = manifest.repartition(max(1, manifest.count())).mapInArrow(
+        entries, "records STRING, width INT, part INT, id BIGINT, offset BIGINT")
+    order = F.xxhash64(F.lit(seed), "part", "offset")
+    return (index.withColumn("place", order).repartitionByRange("place").sortWithinPartitions("place", "part", "offset")
+            .mapInArrow(fetch, "id BIGINT, ids BINARY"))

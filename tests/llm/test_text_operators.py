@@ -15,7 +15,7 @@ from rollwise.llm import jobs, quality_rules
 from rollwise.llm.common import Workspace
 from rollwise.llm.piece_encoding import encode_pieces
 from rollwise.llm.token_counts import token_counts
-from rollwise.llm.token_records import read_records, write_records
+from rollwise.llm.token_records import arrow_address, read_records, shuffled_records, write_records
 from .helpers import SCHEMA, odd_rows
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -112,6 +112,21 @@ def test_token_records_round_trip(spark, odd, sf001):
         start += len(ids)
 
 
+def test_records_are_fetched_by_offset_in_any_order(spark, odd):
+    ws = Workspace(spark, "shuffled")
+    folder = f"{ws.root}/files"
+    manifest = write_records(odd, folder, ws, 2)
+    in_order = [(r.id, bytes(r.ids)) for r in read_records(manifest, folder).orderBy("start").collect()]
+    one, same, other = ([(r.id, bytes(r.ids)) for r in shuffled_records(manifest, folder, seed).collect()] for seed in (1, 1, 2))
+    assert one == same != other != in_order != one
+    assert Counter(one) == Counter(other) == Counter(in_order)
+
+
+def test_hadoop_addresses_of_object_stores():
+    assert [arrow_address(a) for a in ("s3a://shop/records", "s3n://shop/r", "s3://shop/r", "file:/tmp/s3a://x")] == [
+        "s3://shop/records", "s3://shop/r", "s3://shop/r", "file:/tmp/s3a://x"]
+
+
 def test_damaged_record_is_refused(spark, odd):
     ws = Workspace(spark, "records-test")
     manifest = write_records(odd, f"{ws.root}/files", ws, 2)
