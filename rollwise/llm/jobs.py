@@ -36,8 +36,14 @@ def fold(column: Column, folds: int) -> Column:
 
 
 def quality_rules_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Measurements and failure bits of every document, and the current policy's verdict."""
-    ledger = quality_rules.rule_ledger(read(spark, tables_dir, "documents"))
+    """Measurements and failure bits of every document, and the current policy's verdict.
+
+    The ledger is stored first. Verdicts and the policy's ablation report, which is
+    stored beside it, are read from there, and texts are measured once.
+    """
+    ws = Workspace(spark, "quality-rules")
+    ledger = ws.save(quality_rules.rule_ledger(read(spark, tables_dir, "documents")), "ledger")
+    ws.save(quality_rules.ablation(ledger, "v1"), "ablation-v1")
     return (ledger.withColumn("base_failed", quality_rules.breaks("base"))
             .withColumn("kept", ~F.col("base_failed") & ~quality_rules.breaks("v1")))
 
