@@ -190,34 +190,36 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     all their words. ``carry`` names further columns to return.
 
     Equal texts share one key, a 128-bit digest, and their spans are compared once,
-    with the number of copies; work grows with the copies, not with pairs of them.
+    with the number of copies, in the row whose id hashes lowest; work grows with the copies, not with pairs of them.
     """
     ws = Workspace(docs.sparkSession, "repeats")
     source = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), *[
-        F.col(c).alias(f"c{i}") for i, c in enumerate(carry)]).withColumn("doc", F.substring(F.unhex(F.sha2("text", 256)), 1, 16))
+        F.col(c).alias(f"c{i}") for i, c in enumerate(carry)]).withColumns({
+            "doc": F.substring(F.unhex(F.sha2("text", 256)), 1, 16), "copy": F.xxhash64("id")})
 
-    found = ws.save(map_texts(source, "text", ["doc"],
+    found = ws.save(map_texts(source, "text", ["doc", "copy"],
                               "start INT, windows INT, times INT, anchor BIGINT, span BIGINT",
                               lambda: lambda texts: span_rows(texts, window)), "spans")
-    span = ["doc", "start", "windows", "times", "anchor", "span"]
     # Aggregates are stored before they are joined: Spark then splits the rows of a frequent name over several tasks.
     shared = ws.save(found.groupBy("anchor").agg(F.sum("times").alias("n")).where("n > 1").select("anchor"), "shared")
-    around = ws.save(found.join(shared, "anchor", "left_semi").groupBy(*span).agg(F.count(F.lit(1)).alias("copies")), "around-shared")
+    # Document and start decide the other columns. Grouping by these two alone leaves Spark free to split the join by name.
+    around = ws.save(found.join(shared, "anchor", "left_semi").groupBy("doc", "start").agg(
+        *[F.min(c).alias(c) for c in ("copy", "windows", "times", "anchor", "span")], F.count(F.lit(1)).alias("copies")), "around-shared")
     ws.drop("spans", "shared")
 
     place = F.struct("doc", "start")
     equal = ws.save(around.groupBy("anchor", "span").agg(
         F.sum(F.col("times") * F.col("copies")).alias("n"), F.min(place).alias("first")), "equal")
     judged = ws.save(around.join(equal, ["anchor", "span"]).select(
-        "doc", "start", "windows", "times", "anchor", (F.col("n") > 1).alias("repeated"),
+        "doc", "copy", "start", "windows", "times", "anchor", (F.col("n") > 1).alias("repeated"),
         (place == F.col("first")).alias("is_first")), "judged")
     ws.drop("around-shared", "equal")
 
     # An open window may equal one of a repeated span, so one of each kind of those is compared as well.
-    wanted = (judged.where("NOT repeated OR is_first").groupBy("doc").agg(F.collect_list(F.struct(
+    wanted = (judged.where("NOT repeated OR is_first").groupBy("doc", "copy").agg(F.collect_list(F.struct(
         "start", F.when(F.col("times") > 1, 1).otherwise(F.col("windows")).alias("windows"), "anchor",
         (~F.col("repeated")).alias("open"))).alias("wanted")))
-    single = ws.save(map_texts(source.select("doc", "text").join(wanted, "doc"), "text", ["doc"],
+    single = ws.save(map_texts(source.select("doc", "copy", "text").join(wanted, ["doc", "copy"]), "text", ["doc"],
                                "start INT, anchor BIGINT, digest BIGINT, open BOOLEAN",
                                lambda: lambda texts, spans: window_rows(texts, spans, window), also=["wanted"]), "windows")
     again = ws.save(single.groupBy("anchor", "digest").count().where("count > 1").select("anchor", "digest"), "again")
