@@ -9,7 +9,7 @@ so a hot row key is pre-aggregated before it is shuffled.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rollwise.functions.ranking import latest_per_key
@@ -103,3 +103,33 @@ def replay_cell_calls(changes: DataFrame) -> DataFrame:
         F.col("_del").isNull() | (F.struct(F.col("_put.ts"), F.col("_put.seq")) > F.col("_del"))))
     return visible.select(F.col("seq").alias("get_seq"), "row_key", "family", "qualifier",
                           F.col("_put.v").alias("cell_value"), F.col("_put.ts").alias("ts"))
+
+
+def cell_history(changes: DataFrame) -> DataFrame:
+    """Every put value with the time it was valid: ``(seq, *cell, cell_value, valid_from, valid_to, ended_by)``.
+
+    A value ends with the next write in ``(ts, seq)`` order that puts the same cell
+    or deletes its row; the current one has no end. Row deletes are copied to the cells that
+    their row ever had. Like in the replay, a cell's timeline is cut into minutes: the next write is
+    looked for in the same minute, else it is the first one of the next minute that has any.
+    """
+    puts = _puts(changes)
+    columns = [*CELL_KEY, "ts", "seq", "op"]
+    deletes = (changes.filter(F.col("op") == "delete_row").select("row_key", "ts", "seq", "op")
+                      .join(puts.select(*CELL_KEY).distinct(), "row_key"))
+    writes = (puts.select(*columns, "cell_value")
+                  .unionByName(deletes.select(*columns, F.lit(None).cast("string").alias("cell_value")))
+                  .withColumn("_b", F.substring(F.col("ts").cast("string"), 1, 16)))
+    write = F.struct("ts", "seq", "op")
+    first = writes.groupBy(*CELL_KEY, "_b").agg(F.min(write).alias("_first"))
+    later = first.select(*CELL_KEY, "_b", F.lead("_first").over(Window.partitionBy(*CELL_KEY).orderBy("_b")).alias("_later"))
+    in_minute = Window.partitionBy(*CELL_KEY, "_b").orderBy("ts", "seq")
+    ended = (writes.withColumn("_next", F.lead(write).over(in_minute)).filter(F.col("op") == "put")
+                   .join(later, [*CELL_KEY, "_b"]).withColumn("_end", F.coalesce("_next", "_later")))
+    return ended.select("seq", *CELL_KEY, "cell_value", F.col("ts").alias("valid_from"),
+                        F.col("_end.ts").alias("valid_to"), F.col("_end.op").alias("ended_by"))
+
+
+def cells_at(history: DataFrame, moment: Column) -> DataFrame:
+    """The cells as they were right after all writes up to ``moment``."""
+    return history.filter((F.col("valid_from") <= moment) & (F.col("valid_to").isNull() | (F.col("valid_to") > moment)))

@@ -67,3 +67,17 @@ def top_words_by_group(lines: DataFrame, group: str = "source_file", col: str =
     counts = ascii_words(lines, col, keep=(group,)).groupBy(group, "word").agg(F.count(F.lit(1)).alias("count"))
     ranked = top_k_per_group(counts, [group], [F.desc("count"), F.asc("word")], k)
     return ranked.select(group, "rank", "word", "count")
+
+
+def search_index(lines: DataFrame, document: str = "source_file", col: str = "line") -> DataFrame:
+    """Per word, the documents that hold it, most occurrences first: ``(word, documents, total, postings)``.
+
+    Words are those of ``word_count``. Occurrences are first counted per word and document, so a common
+    word gathers one entry per document, not one per occurrence.
+    """
+    counts = words(lines, col, keep=(document,)).groupBy("word", document).agg(F.count(F.lit(1)).alias("count"))
+    entry = F.struct((-F.col("count")).alias("less"), F.col(document).alias("document"))
+    gathered = counts.groupBy("word").agg(F.count(F.lit(1)).alias("documents"), F.sum("count").alias("total"),
+                                          F.sort_array(F.collect_list(entry)).alias("entries"))
+    return gathered.select("word", "documents", "total", F.transform("entries", lambda e: F.struct(
+        e["document"].alias(document), (-e["less"]).alias("count"))).alias("postings"))

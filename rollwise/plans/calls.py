@@ -9,6 +9,7 @@ from rollwise.operators.calls import (
     STORE_COLUMNS, call_store_balance, check_range_requests, call_summary, calls_by_party, calls_in_range, dedupe_calls,
     with_store_layout,
 )
+from rollwise.operators.capacity import line_capacity
 from rollwise.operators.statements import directory_names, monthly_statement
 from rollwise.session import work_dir
 from rollwise.sources.calls import load_calls, load_contacts
@@ -56,9 +57,12 @@ def call_store_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def write_call_store(rows: DataFrame, path: str) -> str:
-    """Publish the store partitioned by month and bucket; it replaces only the months it holds."""
+    """Publish the store partitioned by month and bucket; it replaces only the months it holds.
+
+    Files carry Bloom filters of their phones, so a search for one phone skips those that do not hold it.
+    """
     return replace_partitions(rows.select(*STORE_COLUMNS), path, ["month", "bucket"],
-                              sort_by=["telephone", "call_time"])
+                              sort_by=["telephone", "call_time"], search_by=["telephone"])
 
 
 def read_call_store(spark: SparkSession, path: str) -> DataFrame:
@@ -122,6 +126,11 @@ def call_summary_job(spark: SparkSession, tables_dir: str, out: str | None = Non
     return summary
 
 
+def line_capacity_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per phone and month: most calls at once, when that was first, and the time with any call."""
+    return line_capacity(calls_by_party_job(spark, tables_dir))
+
+
 def monthly_statement_job(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """Each phone's calls, talk time and top contact by month; ``out`` gets them by month, replacing those months."""
     names = directory_names(load_contacts(read_table(spark, tables_dir, "phone_book")).rows).checkpoint()
@@ -290,3 +299,18 @@ SELECT t.telephone, t.month, a.name, calls_out, seconds_out, calls_in, seconds_i
        b.name AS top_peer_name
 FROM t JOIN top USING (telephone, month) LEFT JOIN names a ON a.tel = t.telephone LEFT JOIN names b ON b.tel = top_peer
 """
+
+LINE_CAPACITY_SQL = f"""
+WITH c AS (SELECT telephone, call_time AS s, call_time + duration * INTERVAL 1 SECOND AS e
+           FROM ({CALLS_BY_PARTY_SQL}) WHERE duration > 0),
+m AS (SELECT *, unnest([date_trunc('month', s), date_trunc('month', s) + INTERVAL 1 MONTH])::TIMESTAMP AS m FROM c),
+p AS (SELECT telephone, m, greatest(s, m) AS s, least(e, m + INTERVAL 1 MONTH) AS e FROM m
+      WHERE greatest(s, m) < least(e, m + INTERVAL 1 MONTH)),
+n AS (SELECT a.telephone, a.m, a.s, count(*) AS n FROM (SELECT DISTINCT telephone, m, s FROM p) a
+      JOIN p b ON b.telephone = a.telephone AND b.m = a.m AND b.s <= a.s AND b.e > a.s GROUP BY ALL),
+peak AS (SELECT telephone, m, n, s FROM n QUALIFY row_number() OVER (PARTITION BY telephone, m ORDER BY n DESC, s) = 1),
+r AS (SELECT *, max(e) OVER (PARTITION BY telephone, m ORDER BY s, e ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS held FROM p),
+busy AS (SELECT telephone, m, sum(greatest(0, epoch(e) - epoch(greatest(s, coalesce(held, s))))) AS busy FROM r GROUP BY ALL)
+SELECT telephone, strftime(m, '%Y%m') AS month, n AS peak_calls, s AS peak_time, CAST(busy AS BIGINT) AS busy_seconds
+FROM peak JOIN busy USING (telephone, m)
+"""

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollwise.operators.keyed import (
-    CELL_COLUMNS, apply_cell_changes, cell_row_view, lookup_rows, replay_cell_calls, upsert_cells,
+    CELL_COLUMNS, apply_cell_changes, cell_history, cell_row_view, lookup_rows, replay_cell_calls, upsert_cells,
 )
+from rollwise.session import work_dir
 from rollwise.sources.sinks import replace_table
 from rollwise.sources.tables import read_table
 
@@ -51,6 +52,12 @@ def replay_cell_calls_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return replay_cell_calls(_changes(spark, tables_dir))
 
 
+def cell_history_job(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
+    """Every cell value with the time it was valid, published as the newest version of a table."""
+    history = cell_history(_changes(spark, tables_dir))
+    return spark.read.parquet(replace_table(history, out or work_dir(spark, "cell-history"), cluster_by=["row_key"]))
+
+
 _PUTS = "SELECT * FROM cell_changes WHERE op = 'put' AND family IS NOT NULL AND qualifier IS NOT NULL"
 
 UPSERT_CELLS_SQL = f"""
@@ -93,3 +100,14 @@ SELECT get_seq, row_key, family, qualifier, cell_value, ts FROM (
   SELECT *, row_number() OVER (PARTITION BY get_seq, family, qualifier ORDER BY ts DESC, seq DESC) AS rn FROM s
 ) WHERE rn = 1
 """
+
+CELL_HISTORY_SQL = f"""
+WITH p AS ({_PUTS}),
+w AS (SELECT row_key, NULL AS family, NULL AS qualifier, ts, seq, op FROM cell_changes WHERE op = 'delete_row'
+      UNION ALL SELECT row_key, family, qualifier, ts, seq, op FROM p),
+e AS (SELECT p.seq, min(struct_pack(ts := w.ts, seq := w.seq, op := w.op)) AS ending FROM p JOIN w
+      ON w.row_key = p.row_key AND (w.op = 'delete_row' OR (w.family = p.family AND w.qualifier = p.qualifier))
+         AND (w.ts > p.ts OR (w.ts = p.ts AND w.seq > p.seq)) GROUP BY p.seq)
+SELECT seq, row_key, family, qualifier, cell_value, ts AS valid_from, e.ending.ts AS valid_to, e.ending.op AS ended_by
+FROM p LEFT JOIN e USING (seq)
+"""

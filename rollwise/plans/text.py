@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rollwise.operators.text import top_words, top_words_by_group, word_count, word_count_ascii
-from rollwise.sources.sinks import write_delimited
+from rollwise.operators.text import search_index, top_words, top_words_by_group, word_count, word_count_ascii
+from rollwise.session import work_dir
+from rollwise.sources.sinks import replace_table, write_delimited
 from rollwise.sources.tables import read_table
 
 
@@ -36,6 +37,12 @@ def top_words_by_source_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return top_words_by_group(_lines(spark, tables_dir, ("source_file", "line")), "source_file", "line", 50)
 
 
+def search_index_job(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
+    """Word index over all documents, stored in word order, so a search reads only the files and groups of its word."""
+    index = search_index(_lines(spark, tables_dir, ("source_file", "line")))
+    return spark.read.parquet(replace_table(index, out or work_dir(spark, "search-index"), cluster_by=["word"]))
+
+
 WORD_COUNT_SQL = r"""
 SELECT word, count(*) AS count FROM (
   SELECT unnest(string_split_regex(
@@ -68,3 +75,15 @@ SELECT source_file, rank, word, count FROM (
   )
 ) WHERE rank <= 50
 """
+
+SEARCH_INDEX_SQL = r"""
+SELECT word, count(*) AS documents, CAST(sum(n) AS BIGINT) AS total,
+       list(struct_pack(source_file := source_file, count := n) ORDER BY n DESC, source_file) AS postings
+FROM (
+  SELECT word, source_file, count(*) AS n FROM (
+    SELECT source_file, unnest(string_split_regex(
+             lower(regexp_replace(line, '[!-/:-@\[-`{-~‘’“”•]', ' ', 'g')), '[ \t\n\r\f]+')) AS word
+    FROM text_lines WHERE line IS NOT NULL
+  ) WHERE word <> '' GROUP BY word, source_file
+) GROUP BY word
+"""

@@ -118,17 +118,19 @@ def replace_table(df: DataFrame, path: str, cluster_by: Sequence[str] = (),
 
 
 def replace_partitions(df: DataFrame, path: str, partition_by: Sequence[str],
-                       sort_by: Sequence[str] = (), fmt: str = "parquet") -> str:
+                       sort_by: Sequence[str] = (), fmt: str = "parquet", search_by: Sequence[str] = ()) -> str:
     """Publish a version holding the partitions ``df`` has rows for; see ``read_partition_versions``.
 
     Rows are rebalanced on the partition columns (AQE splits a hot partition
     across several writers and merges small ones), then sorted within each
-    task so files carry tight statistics on ``sort_by``.
+    task so files carry tight statistics on ``sort_by``. Parquet files also get a
+    Bloom filter on each column of ``search_by``, for equality searches.
     """
     out = df.hint("rebalance", *partition_by)
     if sort_by:
         out = out.sortWithinPartitions(*partition_by, *sort_by)
-    return publish(lambda w, p: w.format(fmt).partitionBy(*partition_by).save(p), out, path)
+    blooms = {f"parquet.bloom.filter.enabled#{c}": "true" for c in search_by}
+    return publish(lambda w, p: w.format(fmt).options(**blooms).partitionBy(*partition_by).save(p), out, path)
 
 
 def read_partition_versions(spark: SparkSession, path: str, schema: str, first_level: str,
