@@ -17,6 +17,7 @@ from rollwise.operators import graph as G
 from rollwise.operators import keyed as K
 from rollwise.operators import text as T
 from rollwise.operators import timeseries as W
+from rollwise.operators.capacity import line_capacity
 from rollwise.operators.cooccurrence import cooccurrence, item_cf
 from rollwise.operators.live import candidate_products, recent_ratings, score_candidates, triggers
 from rollwise.operators.nesting import nest_recommendations
@@ -332,3 +333,32 @@ def test_replay_carries_writes_across_time_buckets(spark):
             (8, "r", None, None, None, t + 20 * m, "get")]         # sees a=3 and b=2
     got = {(r.get_seq, r.qualifier, r.cell_value) for r in K.replay_cell_calls(spark.createDataFrame(rows, CELLS)).collect()}
     assert got == {(2, "a", "1"), (6, "b", "2"), (8, "a", "3"), (8, "b", "2")}
+
+
+def test_line_capacity_over_midnight_and_month_end(spark):
+    rows = [(A, _t("20190131233000"), 3600), (A, _t("20190131235900"), 60), (A, _t("20190201000000"), 10),
+            (A, _t("20190201003000"), 5), (B, _t("20190105100000"), 0), (B, _t("20190105100000"), 7), (B, _t("20190105100007"), 7)]
+    found = line_capacity(spark.createDataFrame(rows, "telephone string, call_time timestamp_ntz, duration bigint"))
+    assert sorted(map(tuple, found.collect())) == [
+        (A, "201901", 2, _t("20190131235900"), 1800),
+        (A, "201902", 2, _t("20190201000000"), 1805),
+        (B, "201901", 1, _t("20190105100000"), 14)]
+
+
+def test_cell_history_gives_every_earlier_state(spark):
+    cell, other = ("r", "f", "q"), ("r", "f", "other")
+    rows = [(1, "put", *cell, "a", _t("20240101100000")), (2, "put", *cell, "a", _t("20240101100030")),
+            (3, "delete_row", "r", None, None, None, _t("20240101120000")), (4, "put", *other, None, _t("20240101110000")),
+            (5, "put", *cell, "b", _t("20240102000000")), (6, "get", *cell, None, _t("20240103000000")),
+            (7, "put", "r", None, "q", "x", _t("20240103000000"))]
+    changes = spark.createDataFrame(
+        rows, "seq bigint, op string, row_key string, family string, qualifier string, cell_value string, ts timestamp_ntz")
+    history = K.cell_history(changes)
+    ends = {r.seq: (r.valid_to, r.ended_by) for r in history.collect()}
+    deleted = (_t("20240101120000"), "delete_row")
+    assert ends == {1: (_t("20240101100030"), "put"), 2: deleted, 4: deleted, 5: (None, None)}
+    for moment in (row[-1] for row in rows):
+        until = changes.filter(F.col("ts") <= F.lit(moment))
+        want = sorted(map(str, K.apply_cell_changes(until, keep_seq=True).select("seq", "cell_value").collect()))
+        at = K.cells_at(history, F.lit(moment).cast("timestamp_ntz"))
+        assert sorted(map(str, at.select("seq", "cell_value").collect())) == want

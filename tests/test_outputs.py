@@ -10,6 +10,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from rollwise.operators import graph as graph_operators
+from rollwise.operators.calls import calls_of_phone, with_store_layout
 from rollwise.operators.graph import pagerank
 from rollwise.plans import calls, graph, keyed, text
 from rollwise.sources.sinks import list_children, read_latest, write_delimited
@@ -84,6 +85,25 @@ def test_range_requests_use_a_stored_call_store(spark, sf001, scratch_dir):
     assert read_latest(spark, f"{out}/rejects").count() == calls.call_range_rejects_job(spark, sf001).count() > 0
 
 
+def rows_read(df) -> int:
+    """Rows that the scan of a plan without shuffles gave to the rest of it."""
+    plan = df._jdf.queryExecution().executedPlan()
+    plan.executeCollect()
+    leaves = plan.collectLeaves()
+    return sum(leaves.apply(i).metrics().apply("numOutputRows").value() for i in range(leaves.size()))
+
+
+def test_a_search_for_one_phone_skips_files_without_it(spark, scratch_dir):
+    start = datetime(2024, 1, 31)
+    rows = [(f"1{i:06d}0001", "x", start, i, 1) for i in range(0, 2000, 2)]  # one bucket, since the last digits are equal
+    calls.write_call_store(with_store_layout(spark.createDataFrame(
+        rows, "telephone string, peer string, call_time timestamp_ntz, duration bigint, is_caller int")), scratch_dir)
+    store = calls.read_call_store(spark, scratch_dir)
+    held, absent = (calls_of_phone(store, f"1{i:06d}0001", "202401", "202402") for i in (500, 501))
+    assert [r.duration for r in held.collect()] == [500] and rows_read(held) > 0
+    assert not absent.collect() and rows_read(absent) == 0
+
+
 def test_text_outputs(spark, sf001, scratch_dir):
     words = text.word_count_job(spark, sf001, out=f"{scratch_dir}/words")
     lines = read_latest(spark, f"{scratch_dir}/words", fmt="text")

@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from rollwise.operators import blocks, tfidf
-from rollwise.operators.factors import user_recommendations
+from rollwise.operators.factors import factor_similar, user_recommendations
 from rollwise.operators.tfidf import candidate_pairs, cosine_above, tag_tfidf_exact
 
 
@@ -75,3 +75,26 @@ def test_short_products_are_skipped_and_lists_stay_exact(spark, monkeypatch):
     assert {key: pid for key, (pid, _) in got.items()} == {key: pid for key, (pid, _) in want.items()}
     assert all(got[key][1] == pytest.approx(want[key][1]) for key in want)
     assert compared[0] < 0.4 * scores.size
+
+
+def compared_share(units, n: int) -> float:
+    """Comparisons of the pairs of blocks, as a share of all ordered pairs."""
+    sides = blocks.direction_meetings(units, "pid", 0.7, 50).groupBy("a", "b").agg(
+        F.count_if("left").alias("l"), F.count_if(~F.col("left")).alias("r"))
+    return sides.agg(F.sum(F.when(F.col("a") == F.col("b"), F.col("l") * F.col("l")).otherwise(2 * F.col("l") * F.col("r")))).first()[0] / n / n
+
+
+def test_far_directions_are_skipped_and_no_pair_is_lost(spark):
+    rng = np.random.default_rng(3)
+    tastes = rng.normal(0, 1, (40, 10))
+    shares = []
+    for n in (300, 2400):
+        vectors = tastes[rng.integers(0, 40, n)] + rng.normal(0, 0.15, (n, 10))
+        vectors[:3], vectors[3:120] = 0, vectors[3]  # without direction, and more equal ones than a block holds
+        items = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "pid INT, factors ARRAY<DOUBLE>")
+        units = vectors[3:] / np.linalg.norm(vectors[3:], axis=1, keepdims=True)
+        close = np.argwhere(units @ units.T >= 0.7) + 3
+        found = Counter((r.pid, r.other_pid) for r in factor_similar(items, 0.7, block_size=50).collect())
+        assert found == Counter((int(a), int(b)) for a, b in close if a != b)
+        shares.append(compared_share(blocks.unit_vectors(items, "pid"), n))
+    assert shares[1] < shares[0] and shares[1] < 0.6
