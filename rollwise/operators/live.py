@@ -9,18 +9,34 @@ not rated, and the score
 over the user's recent ratings r with ``sim(c, r.pid) > min_sim``, where high
 counts ratings above ``like`` and low the rest. Everything is joins and
 aggregates keyed by user, so no per-event lookups are made.
+
+Similarities come from a table of pairs or from a ``Catalogue`` of factor vectors.
+The pairs of a catalogue grow with the square of its products, so a catalogue is
+asked only for what the lists need: a user who has rated m products finds n others
+among the n + m most similar, and candidates are compared with recent ratings only.
 """
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollwise.functions.ranking import latest_per_key, rank_rows, top_k_per_group
+from rollwise.operators.blocks import unit_vectors
+from rollwise.operators.factors import dot, factor_similar
 
 ARRIVAL = ["log_time", "feed_partition", "msg_offset"]
 
 
+class Catalogue(NamedTuple):
+    """Products with factor vectors ``(pid, factors)``, similar from a cosine of ``threshold`` on."""
+
+    factors: DataFrame
+    threshold: float = 0.7
+
+
 def recent_ratings(events: DataFrame, n: int = 20) -> DataFrame:
     """Each user's ``n`` latest ratings by ``(ts, feed_partition, msg_offset)``: ``(uid, position, pid, score)``."""
     ranked = top_k_per_group(events, ["uid"], [F.desc("ts"), F.desc("feed_partition"), F.desc("msg_offset")],
@@ -33,26 +49,44 @@ def triggers(events: DataFrame) -> DataFrame:
     return latest_per_key(events, ["uid"], ARRIVAL, ["pid"]).select("uid", "pid")
 
 
-def candidate_products(trigger_rows: DataFrame, sims: DataFrame, rated: DataFrame, n: int = 20) -> DataFrame:
+def candidate_products(trigger_rows: DataFrame, sims: DataFrame | Catalogue, rated: DataFrame, n: int = 20) -> DataFrame:
     """Neighbours of each trigger product not rated by the user, best ``n``: ``(uid, rank, pid, sim)``."""
-    neighbours = (trigger_rows.join(sims, "pid")
+    if isinstance(sims, Catalogue):
+        owned = rated.groupBy("uid").agg(F.count(F.lit(1)).alias("owned"))
+        enough = (F.max(F.coalesce("owned", F.lit(0))) + n).alias("most")
+        wanted = trigger_rows.join(owned, "uid", "left").groupBy("pid").agg(enough)
+        sims = factor_similar(sims.factors, sims.threshold, wanted=wanted)
+    # The planner can't tell how many pairs there are and might send them all to every machine.
+    neighbours = (trigger_rows.join(sims.hint("merge"), "pid")
                               .select("uid", F.col("other_pid").alias("pid"), "sim"))
-    unrated = neighbours.join(rated.select("uid", "pid").distinct(), ["uid", "pid"], "left_anti")
+    unrated = neighbours.join(rated.select("uid", "pid").distinct().hint("merge"), ["uid", "pid"], "left_anti")
     return top_k_per_group(unrated, ["uid"], [F.desc("sim"), F.asc("pid")], n).select("uid", "rank", "pid", "sim")
 
 
-def score_candidates(candidates: DataFrame, recent: DataFrame, sims: DataFrame,
+def _compared(candidates: DataFrame, recent: DataFrame, sims: DataFrame | Catalogue) -> DataFrame:
+    """Each user's candidates beside their recent ratings: ``(uid, pid, r_pid, r_score, _sim)``, null if not similar."""
+    mine = candidates.select("uid", "pid")
+    latest = recent.select("uid", F.col("pid").alias("r_pid"), F.col("score").alias("r_score"))
+    if isinstance(sims, Catalogue):
+        units = unit_vectors(sims.factors.select(F.col("pid").cast("int").alias("pid"), "factors"), "pid")
+        mine = mine.join(units, "pid", "left")
+        latest = latest.join(units.select(F.col("pid").alias("r_pid"), F.col("unit").alias("r_unit")), "r_pid", "left")
+        cosine = dot(F.col("unit"), F.col("r_unit"))
+        return (mine.join(latest.hint("merge"), "uid").withColumn("_sim", cosine).withColumn(
+            "_sim", F.when((F.col("_sim") >= sims.threshold) & (F.col("pid") != F.col("r_pid")), F.col("_sim"))))
+    lookup = sims.select(F.col("pid").alias("r_pid"), F.col("other_pid").alias("pid"), F.col("sim").alias("_sim"))
+    return mine.join(latest, "uid").join(lookup.hint("merge"), ["pid", "r_pid"], "left")
+
+
+def score_candidates(candidates: DataFrame, recent: DataFrame, sims: DataFrame | Catalogue,
                      min_sim: float = 0.6, like: float = 3.0) -> DataFrame:
     """Score each user's candidates against their recent ratings: ``(uid, pid, score, rank)``.
 
-    ``sims`` is looked up by the rated product, so it needs no rows for products that nobody rated lately.
+    A table of ``sims`` is looked up by the rated product, so it needs no rows for products that nobody rated lately.
     """
-    pairs = (candidates.select("uid", "pid")
-                       .join(recent.select("uid", F.col("pid").alias("r_pid"), F.col("score").alias("r_score")), "uid"))
-    lookup = sims.select(F.col("pid").alias("r_pid"), F.col("other_pid").alias("pid"), F.col("sim").alias("_sim"))
-    with_sim = (pairs.join(lookup, ["pid", "r_pid"], "left")
-                     .withColumn("_sim", F.coalesce("_sim", F.lit(0.0)))
-                     .filter(F.col("_sim") > min_sim))
+    with_sim = (_compared(candidates, recent, sims)
+                .withColumn("_sim", F.coalesce("_sim", F.lit(0.0)))
+                .filter(F.col("_sim") > min_sim))
     scored = with_sim.groupBy("uid", "pid").agg(
         F.avg(F.col("_sim") * F.col("r_score")).alias("_base"),
         F.count_if(F.col("r_score") > like).alias("_high"),

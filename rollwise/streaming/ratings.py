@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupStateTimeout
 
-from rollwise.operators.live import candidate_products, recent_ratings, score_candidates, triggers
+from rollwise.operators.live import Catalogue, candidate_products, recent_ratings, score_candidates, triggers
 from rollwise.operators.nesting import REC_TYPE, nest_recommendations
 from rollwise.sources.catalog import FEED_ID, RATING_EVENT_COLUMNS, parse_rating_messages
 from rollwise.sources.sinks import replace_table
@@ -125,7 +125,7 @@ def read_recent_lists(spark: SparkSession, out: str) -> DataFrame:
     return _newest_recent(read_batches(spark, out, RECENT_SCHEMA)).select("uid", "recent")
 
 
-def recommend_batch(batch_events: DataFrame, arrived: DataFrame, ratings: DataFrame, sims: DataFrame,
+def recommend_batch(batch_events: DataFrame, arrived: DataFrame, ratings: DataFrame, sims: DataFrame | Catalogue,
                     n_recent: int = 20, n_candidates: int = 20, min_sim: float = 0.6,
                     like: float = 3.0) -> tuple[DataFrame, DataFrame]:
     """Lists for the users of one batch: ``(scored rows, nested lists incl. empty ones)``.
@@ -163,15 +163,15 @@ def _user_histories(feed: DataFrame, rated: DataFrame) -> DataFrame:
                 .withColumn("now", F.current_timestamp()))
 
 
-def stream_recommendations(feed: DataFrame, ratings: DataFrame, sims: DataFrame, history: str, lists: str,
+def stream_recommendations(feed: DataFrame, ratings: DataFrame, sims: DataFrame | Catalogue, history: str, lists: str,
                            quarantine: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """Every trigger interval, recompute and publish the list of each user who rated something.
 
     Streaming state holds what each user has rated. It starts from ``ratings``, which the first run
     stores under ``history`` and streams into the state, and grows with the
-    feed, so a batch reads neither that table nor earlier events. The similarity
-    table is read in each batch (cache it before starting). Each batch
-    stores its users' lists in its own folder.
+    feed, so a batch reads neither that table nor earlier events. ``sims``, the similarity
+    table or the catalogue that similarities are worked out from, is read in each
+    batch (load it once, before starting). Each batch stores its users' lists in its own folder.
     """
     spark = ratings.sparkSession
     start = replace_table(ratings.select("uid", "pid").distinct(), history, label="start")

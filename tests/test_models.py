@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import functions as F
 
+from rollwise.operators import blocks, live
 from rollwise.operators.factors import factor_similar
 from rollwise.plans import recommend
 from rollwise.sources.tables import read_table
@@ -35,3 +37,25 @@ def test_wanted_products_have_the_neighbours_of_the_full_comparison(spark, sf000
     want = {(r.pid, r.other_pid): round(r.sim, 9) for r in full.collect()}
     got = {(r.pid, r.other_pid): round(r.sim, 9) for r in factor_similar(factors, block_size=64, wanted=wanted).collect()}
     assert want and got == want
+
+
+def test_a_catalogue_is_asked_for_few_pairs_and_gives_the_same_lists(spark, monkeypatch):
+    """Vectors and events are made up; product 7 is in the catalogue twice."""
+    monkeypatch.setattr(blocks, "POOL", 50)
+    monkeypatch.setattr(blocks, "TILE", 16)
+    rng = np.random.default_rng(1)
+    vectors = rng.normal(0, 1, (8, 5))[rng.integers(0, 8, 400)] + rng.normal(0, 0.2, (400, 5))
+    rows = [(i, v.tolist()) for i, v in enumerate(vectors)]
+    factors = spark.createDataFrame([*rows, rows[7]], "pid BIGINT, factors ARRAY<DOUBLE>")
+    events = spark.createDataFrame([(u, int(p), float(s)) for u in range(30) for p, s in zip(
+        rng.choice(400, 5 * (u % 3) + 1, replace=False), rng.integers(1, 6, 20))], "uid INT, pid INT, score DOUBLE")
+    last, pairs, asked = events.groupBy("uid").agg(F.max("pid").alias("pid")), factor_similar(factors).checkpoint(), []
+    monkeypatch.setattr(live, "factor_similar", lambda *a, **b: asked.append(factor_similar(*a, **b).checkpoint()) or asked[0])
+    lists = []
+    for sims in (pairs, live.Catalogue(factors)):
+        found = live.candidate_products(last, sims, events, 6).checkpoint()
+        scored = live.score_candidates(found, events, sims)
+        lists.append([sorted((*r[:-1], round(r[-1], 9)) for r in x.collect()) for x in (found, scored.select("uid", "pid", "rank", "score"))])
+    assert lists[0] == lists[1] and len(lists[0][0]) > 100 and lists[0][1]
+    most = {r.pid: r.n for r in asked[0].groupBy("pid").agg(F.count_distinct("other_pid").alias("n")).collect()}
+    assert max(most.values()) <= 6 + 11 < pairs.count() / 400
