@@ -40,6 +40,20 @@ def test_a_common_tag_loses_no_pair(spark, monkeypatch, heavy):
     assert found == pytest.approx(want) and len(found) > 1000
 
 
+@pytest.mark.parametrize("heavy,tile", [(60, 16), (4096, 256)])
+def test_only_vectors_are_shuffled_and_each_pair_comes_once(spark, monkeypatch, heavy, tile):
+    monkeypatch.setattr(tfidf, "HEAVY_TERM", heavy)
+    monkeypatch.setattr(tfidf, "TILE", tile)
+    weights = tag_tfidf_exact(spark.createDataFrame(products(200), "pid INT, tags STRING")).toPandas()
+    vectors = weights.pivot(index="pid", columns="term", values="weight").fillna(0)
+    units = vectors.to_numpy() / np.linalg.norm(vectors.to_numpy(), axis=1, keepdims=True)
+    close = vectors.index.to_numpy()[np.argwhere(units @ units.T > 0.4)]
+    found = cosine_above(spark.createDataFrame(weights))
+    assert Counter((r.pid, r.other_pid) for r in found.collect()) == Counter((a, b) for a, b in close.tolist() if a != b)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert plan.rindex("Exchange") > plan.rindex("FlatMapGroupsInPandas")  # nothing is shuffled after pairs are found
+
+
 def test_vectors_of_a_heavy_term_meet_in_small_parts(spark):
     rows = [(f"v{i}", "common", 0.9 if i < 60 else 0.2) for i in range(120)]
     prefix = spark.createDataFrame(rows, "vid STRING, term STRING, _tail DOUBLE")
