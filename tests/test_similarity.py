@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from rollwise.operators import blocks, tfidf
+from rollwise.operators.cooccurrence import cooccurrence, item_cf
 from rollwise.operators.factors import factor_similar, user_recommendations
 from rollwise.operators.tfidf import candidate_pairs, cosine_above, tag_tfidf_exact
 
@@ -112,3 +113,26 @@ def test_far_directions_are_skipped_and_no_pair_is_lost(spark):
         assert found == Counter((int(a), int(b)) for a, b in close if a != b)
         shares.append(compared_share(blocks.unit_vectors(items, "pid"), n))
     assert shares[1] < shares[0] and shares[1] < 0.6
+
+
+def test_co_rated_pairs_are_counted_where_the_product_is_held(spark):
+    rng = random.Random(4)
+    rows = [(rng.randrange(30), min(rng.randrange(40), rng.randrange(40))) for _ in range(600)]
+    ratings = spark.createDataFrame(rows, "uid INT, pid INT")
+    baskets = defaultdict(Counter)
+    for uid, pid in rows:
+        baskets[uid][pid] += 1
+    want, rated = Counter(), Counter(pid for _, pid in rows)
+    for basket in baskets.values():
+        want.update({(a, b): n * m for a, n in basket.items() for b, m in basket.items() if a != b})
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")  # products go on in the next batch
+    try:
+        pairs = cooccurrence(ratings, block=9)
+        found = [tuple(r) for r in pairs.collect()]
+        best = item_cf(cooccurrence(ratings, best=3), 3).collect()
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    assert sorted(found) == sorted((a, b, n, rated[a], rated[b]) for (a, b), n in want.items())
+    assert sorted(best) == sorted(item_cf(pairs, 3).collect())
+    plan = pairs._jdf.queryExecution().executedPlan().toString()
+    assert plan.index("Exchange") > plan.index("MapInArrow")  # nothing is shuffled after pairs are made
