@@ -6,7 +6,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from rollwise.operators import blocks, live
-from rollwise.operators.factors import factor_similar
+from rollwise.operators.factors import als_estimator, factor_similar
 from rollwise.plans import recommend
 from rollwise.sources.tables import read_table
 
@@ -30,6 +30,10 @@ def test_tune_als_marks_one_best_setting(spark, sf0001):
     assert best.is_best
 
 
+def test_a_fit_keeps_shuffle_files_of_few_iterations(spark):
+    assert als_estimator().getCheckpointInterval() <= 2 < als_estimator().getMaxIter()
+
+
 def test_wanted_products_have_the_neighbours_of_the_full_comparison(spark, sf0001):
     factors = read_table(spark, sf0001, "item_factors")
     wanted = factors.where("pid % 7 = 0").select("pid")
