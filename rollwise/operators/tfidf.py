@@ -99,17 +99,24 @@ def _matrices(entries: pd.DataFrame, first: int, last: int, place: np.ndarray, w
     return weights, earlier
 
 
-def cosine_above(weights: DataFrame, threshold: float = 0.4, term: str = "term") -> DataFrame:
-    """Ordered pairs ``(pid, other_pid, sim)`` of different products with cosine strictly above ``threshold``.
+def tag_vectors(weights: DataFrame, term: str = "term") -> DataFrame:
+    """``(pid, terms, weights)``: each product's terms, rarest first, scaled to length one.
 
     ``weights`` holds ``(pid, term, weight)``; all-zero or empty vectors take no part.
     """
     w = weights.select("pid", F.col(term).cast("string").alias("term"), "weight").filter("weight != 0")
     df = w.groupBy("term").agg(F.count(F.lit(1)).alias("df"))
     norm = F.sqrt(F.aggregate("entries", F.lit(0.0), lambda acc, e: acc + e["weight"] * e["weight"]))
-    vectors = (w.join(df, "term").groupBy("pid").agg(F.array_sort(F.collect_list(F.struct("df", "term", "weight"))).alias("entries"))
-                .select(F.col("pid").alias("vid"), F.col("entries.term").alias("terms"),
-                        F.transform("entries", lambda e: e["weight"] / norm).alias("us")))
+    return (w.join(df, "term").groupBy("pid").agg(F.array_sort(F.collect_list(F.struct("df", "term", "weight"))).alias("entries"))
+             .select("pid", F.col("entries.term").alias("terms"), F.transform("entries", lambda e: e["weight"] / norm).alias("weights")))
+
+
+def cosine_above(weights: DataFrame, threshold: float = 0.4, term: str = "term") -> DataFrame:
+    """Ordered pairs ``(pid, other_pid, sim)`` of different products with cosine strictly above ``threshold``.
+
+    ``weights`` holds ``(pid, term, weight)``; all-zero or empty vectors take no part.
+    """
+    vectors = tag_vectors(weights, term).withColumnsRenamed({"pid": "vid", "weights": "us"})
     bound = (threshold - _BOUND_SLACK) ** 2
     tail = F.aggregate(F.slice("us", F.col("at") + 1, F.size("us")), F.lit(0.0), lambda acc, u: acc + u * u)
     prefix = (vectors.select("vid", "terms", "us", F.posexplode("terms").alias("at", "term")).filter(tail > bound)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from rollwise.operators import blocks, tfidf
 from rollwise.operators.cooccurrence import cooccurrence, item_cf
 from rollwise.operators.factors import factor_similar, user_recommendations
-from rollwise.operators.tfidf import candidate_pairs, cosine_above, tag_tfidf_exact
+from rollwise.operators.tfidf import candidate_pairs, cosine_above, tag_tfidf_exact, tag_vectors
 
 
 def products(n: int) -> list[tuple]:
@@ -136,3 +136,24 @@ def test_co_rated_pairs_are_counted_where_the_product_is_held(spark):
     assert sorted(best) == sorted(item_cf(pairs, 3).collect())
     plan = pairs._jdf.queryExecution().executedPlan().toString()
     assert plan.index("Exchange") > plan.index("MapInArrow")  # nothing is shuffled after pairs are made
+
+
+def check_lists(lists, pairs) -> None:
+    """The lists hold the pairs, best first, in order of their products, and nothing is shuffled after they are found."""
+    want = defaultdict(list)
+    for pid, other, sim in pairs.collect():
+        want[pid].append((other, sim))
+    found = lists.collect()
+    assert [r.pid for r in found] == sorted(want)
+    for r in found:
+        assert dict(map(tuple, r.recs)) == pytest.approx(dict(want[r.pid])) and len(r.recs) == len(want[r.pid])
+        assert [tuple(x) for x in r.recs] == sorted(map(tuple, r.recs), key=lambda x: (-x[1], x[0]))
+    plan = lists._jdf.queryExecution().executedPlan().toString()
+    assert plan.index("Exchange") > plan.index("MapInArrow")
+
+
+@pytest.mark.parametrize("listed", [2000, 8_000_000])
+def test_lists_of_tag_similar_products_are_built_where_pairs_are_found(spark, monkeypatch, listed):
+    monkeypatch.setattr(blocks, "LISTED", listed)
+    weights = tag_tfidf_exact(spark.createDataFrame(products(600), "pid INT, tags STRING"))
+    check_lists(blocks.similar_lists(tag_vectors(weights), "pid", 0.4, strict=True), cosine_above(weights))
