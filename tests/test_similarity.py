@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from rollwise.operators import blocks, tfidf
 from rollwise.operators.cooccurrence import cooccurrence, item_cf
-from rollwise.operators.factors import factor_similar, user_recommendations
+from rollwise.operators.factors import factor_similar, factor_similar_lists, user_recommendations
 from rollwise.operators.tfidf import candidate_pairs, cosine_above, tag_tfidf_exact, tag_vectors
 
 
@@ -157,3 +157,10 @@ def test_lists_of_tag_similar_products_are_built_where_pairs_are_found(spark, mo
     monkeypatch.setattr(blocks, "LISTED", listed)
     weights = tag_tfidf_exact(spark.createDataFrame(products(600), "pid INT, tags STRING"))
     check_lists(blocks.similar_lists(tag_vectors(weights), "pid", 0.4, strict=True), cosine_above(weights))
+
+
+def test_lists_of_factor_similar_products_are_built_where_pairs_are_found(spark):
+    vectors = np.random.default_rng(6).normal(0, 1, (700, 4))
+    vectors[:3] = 0
+    items = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "pid BIGINT, factors ARRAY<DOUBLE>")
+    check_lists(factor_similar_lists(items), factor_similar(items))
