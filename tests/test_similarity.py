@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from rollwise.operators import blocks, tfidf
-from rollwise.operators.approx import content_similar_approx
+from rollwise.operators.approx import bucket_pairs, content_similar_approx
 from rollwise.operators.cooccurrence import cooccurrence, item_cf
 from rollwise.operators.factors import factor_similar, factor_similar_lists, user_recommendations
 from rollwise.operators.tfidf import candidate_pairs, cosine_above, tag_tfidf_exact, tag_vectors
@@ -167,6 +167,17 @@ def test_lists_of_factor_similar_products_are_built_where_pairs_are_found(spark)
     check_lists(factor_similar_lists(items), factor_similar(items))
 
 
+def test_a_pair_that_meets_in_many_bands_comes_once_without_a_shuffle(spark):
+    vectors = np.random.default_rng(7).normal(0, 1, (300, 5))
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    units = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "pid INT, unit ARRAY<DOUBLE>")
+    pairs = bucket_pairs(units, "pid", 0.7, 60, 3, block_size=100)  # with so many bands no pair is missed
+    close = np.argwhere(vectors @ vectors.T >= 0.7)
+    assert Counter((r.pid, r.other) for r in pairs.collect()) == Counter((int(a), int(b)) for a, b in close if a != b)
+    plan = pairs._jdf.queryExecution().executedPlan().toString()
+    assert plan.index("Exchange") > plan.index("MapInPandas")
+
+
 def test_approximate_tag_pairs_are_exact_above_the_certain_cosine_and_not_shuffled(spark):
     weights = tag_tfidf_exact(spark.createDataFrame(products(300), "pid INT, tags STRING"))
     approx = content_similar_approx(weights, 0.4, certain=0.7)
