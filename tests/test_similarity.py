@@ -186,3 +186,12 @@ def test_approximate_tag_pairs_are_exact_above_the_certain_cosine_and_not_shuffl
     assert {p for p, sim in want.items() if sim > 0.7} <= set(found) and all((b, a) in found for a, b in found)
     plan = approx._jdf.queryExecution().executedPlan().toString()
     assert plan.rindex("Exchange") > plan.rindex("FlatMapGroupsInPandas")
+
+
+def test_a_vector_is_sent_to_few_blocks(spark, monkeypatch):
+    sent, meet = [], blocks.direction_meetings
+    monkeypatch.setattr(blocks, "direction_meetings", lambda *args: sent.append(meet(*args)) or sent[0])
+    n = 40_000
+    factors = F.array(*[F.randn(seed) for seed in range(6)])
+    factor_similar(spark.range(n).select(F.col("id").alias("pid"), factors.alias("factors")))
+    assert sent[0].count() <= 17 * n
