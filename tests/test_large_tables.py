@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from rollwise.operators.calls import calls_in_range, with_store_layout
+from rollwise.sources.calls import load_calls
+from rollwise.sources.tables import RAW_SCHEMAS
 
 
 def plan_of(df) -> str:
@@ -22,3 +24,12 @@ def test_answers_about_one_busy_phone_come_from_many_tasks(spark):
     per_task = [r["count"] for r in answers.groupBy(F.spark_partition_id().alias("task")).count().collect()]
     assert sum(per_task) == answers.distinct().count() == 300_000
     assert max(per_task) < 150_000
+
+
+def test_a_filter_on_parsed_calls_does_not_parse_them_again(spark):
+    # A call made up for the test.
+    line = "13000000001\t13000000002\t20240301101112\t0060"
+    feed = spark.createDataFrame([(1, 0, None, line), (2, 0, None, " "), (3, 0, None, "x")], RAW_SCHEMAS["call_feed"])
+    rows = load_calls(feed.checkpoint(), distinct_messages=False).rows
+    assert [r.duration for r in rows.collect()] == [60]
+    assert plan_of(rows).count("trim(") == 1
