@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
+from rollwise.functions.ranking import latest_per_key
 from rollwise.operators.calls import calls_in_range, with_store_layout
 from rollwise.sources.calls import load_calls
 from rollwise.sources.tables import RAW_SCHEMAS
@@ -26,6 +27,12 @@ def test_answers_about_one_busy_phone_come_from_many_tasks(spark):
     assert max(per_task) < 150_000
 
 
+def test_of_equally_late_rows_the_greatest_is_taken_in_any_order(spark):
+    for values in ([1, 2, 3], [3, 2, 1], [2, 3, 1]):
+        rows = spark.createDataFrame([("a", 5, v) for v in values], "k STRING, at INT, v INT").coalesce(1)
+        assert [tuple(r) for r in latest_per_key(rows, ["k"], ["at"], ["v"]).collect()] == [("a", 3, 5)]
+
+
 def test_a_filter_on_parsed_calls_does_not_parse_them_again(spark):
     # A call made up for the test.
     line = "13000000001\t13000000002\t20240301101112\t0060"
