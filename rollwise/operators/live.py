@@ -8,7 +8,9 @@ not rated, and the score
 
 over the user's recent ratings r with ``sim(c, r.pid) > min_sim``, where high
 counts ratings above ``like`` and low the rest. Everything is joins and
-aggregates keyed by user, so no per-event lookups are made.
+aggregates keyed by user, so no per-event lookups are made. Both sides of these joins grow with the
+users, so they are merged; the planner, which can't tell their sizes, might collect one side
+and send it to every machine.
 
 Similarities come from a table of pairs or from a ``Catalogue`` of factor vectors.
 The pairs of a catalogue grow with the square of its products, so a catalogue is
@@ -54,9 +56,8 @@ def candidate_products(trigger_rows: DataFrame, sims: DataFrame | Catalogue, rat
     if isinstance(sims, Catalogue):
         owned = rated.groupBy("uid").agg(F.count(F.lit(1)).alias("owned"))
         enough = (F.max(F.coalesce("owned", F.lit(0))) + n).alias("most")
-        wanted = trigger_rows.join(owned, "uid", "left").groupBy("pid").agg(enough)
+        wanted = trigger_rows.join(owned.hint("merge"), "uid", "left").groupBy("pid").agg(enough)
         sims = factor_similar(sims.factors, sims.threshold, wanted=wanted)
-    # The planner can't tell how many pairs there are and might send them all to every machine.
     neighbours = (trigger_rows.join(sims.hint("merge"), "pid")
                               .select("uid", F.col("other_pid").alias("pid"), "sim"))
     unrated = neighbours.join(rated.select("uid", "pid").distinct().hint("merge"), ["uid", "pid"], "left_anti")
@@ -69,13 +70,14 @@ def _compared(candidates: DataFrame, recent: DataFrame, sims: DataFrame | Catalo
     latest = recent.select("uid", F.col("pid").alias("r_pid"), F.col("score").alias("r_score"))
     if isinstance(sims, Catalogue):
         units = unit_vectors(sims.factors.select(F.col("pid").cast("int").alias("pid"), "factors"), "pid")
-        mine = mine.join(units, "pid", "left")
-        latest = latest.join(units.select(F.col("pid").alias("r_pid"), F.col("unit").alias("r_unit")), "r_pid", "left")
+        mine = mine.join(units.hint("merge"), "pid", "left")
+        rated = units.select(F.col("pid").alias("r_pid"), F.col("unit").alias("r_unit"))
+        latest = latest.join(rated.hint("merge"), "r_pid", "left")
         cosine = dot(F.col("unit"), F.col("r_unit"))
         return (mine.join(latest.hint("merge"), "uid").withColumn("_sim", cosine).withColumn(
             "_sim", F.when((F.col("_sim") >= sims.threshold) & (F.col("pid") != F.col("r_pid")), F.col("_sim"))))
     lookup = sims.select(F.col("pid").alias("r_pid"), F.col("other_pid").alias("pid"), F.col("sim").alias("_sim"))
-    return mine.join(latest, "uid").join(lookup.hint("merge"), ["pid", "r_pid"], "left")
+    return mine.join(latest.hint("merge"), "uid").join(lookup.hint("merge"), ["pid", "r_pid"], "left")
 
 
 def score_candidates(candidates: DataFrame, recent: DataFrame, sims: DataFrame | Catalogue,

@@ -137,7 +137,7 @@ def recommend_batch(batch_events: DataFrame, arrived: DataFrame, ratings: DataFr
     redelivered late. Recent ratings and the rated set also include every
     event that has arrived so far.
     """
-    users = batch_events.select("uid").distinct()
+    users = batch_events.select("uid").distinct().hint("merge")
     mine = arrived.join(users, "uid", "left_semi")
     rated = ratings.select("uid", "pid").join(users, "uid", "left_semi").unionByName(mine.select("uid", "pid"))
     cands = candidate_products(triggers(mine), sims, rated, n_candidates)

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from rollwise.functions.ranking import latest_per_key
 from rollwise.operators.calls import calls_in_range, with_store_layout
+from rollwise.operators.live import Catalogue, score_candidates
 from rollwise.sources.calls import load_calls
 from rollwise.sources.tables import RAW_SCHEMAS
 
@@ -40,3 +41,12 @@ def test_a_filter_on_parsed_calls_does_not_parse_them_again(spark):
     rows = load_calls(feed.checkpoint(), distinct_messages=False).rows
     assert [r.duration for r in rows.collect()] == [60]
     assert plan_of(rows).count("trim(") == 1
+
+
+def test_scoring_collects_no_table_to_send_it_to_every_machine(spark):
+    candidates = spark.createDataFrame([(uid, 1, 10, 0.9) for uid in range(40)], "uid INT, rank INT, pid INT, sim DOUBLE")
+    recent = spark.createDataFrame([(uid, 1, 11, 5.0) for uid in range(40)], "uid INT, position INT, pid INT, score DOUBLE")
+    factors = spark.createDataFrame([(pid, [1.0, 0.0]) for pid in range(60)], "pid BIGINT, factors ARRAY<DOUBLE>")
+    scored = score_candidates(candidates, recent, Catalogue(factors))
+    assert sorted(tuple(r) for r in scored.collect()) == [(uid, 10, 5.0, 1) for uid in range(40)]
+    assert "BroadcastHashJoin" not in plan_of(scored)  # the plan as it was run
