@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from rollwise.functions.ranking import latest_per_key
+from rollwise.operators.blocks import top_scores
 from rollwise.operators.calls import calls_in_range, with_store_layout
 from rollwise.operators.live import Catalogue, score_candidates
 from rollwise.sources.calls import load_calls
@@ -43,6 +45,14 @@ def test_a_filter_on_parsed_calls_does_not_parse_them_again(spark):
     assert plan_of(rows).count("trim(") == 1
 
 
+def test_later_blocks_return_only_products_that_enter_a_list(spark):
+    rng = np.random.default_rng(4)
+    frame = lambda key, n: spark.createDataFrame(
+        [(i, v.tolist()) for i, v in enumerate(rng.normal(0, 1, (n, 4)))], f"{key} INT, factors ARRAY<DOUBLE>")
+    found = top_scores(frame("uid", 60), frame("pid", 800), "uid", "pid", 10, 0.0, block_size=40)
+    assert 600 <= found.count() < 60 * 10 * 10
+
+
 def test_scoring_collects_no_table_to_send_it_to_every_machine(spark):
     candidates = spark.createDataFrame([(uid, 1, 10, 0.9) for uid in range(40)], "uid INT, rank INT, pid INT, sim DOUBLE")
     recent = spark.createDataFrame([(uid, 1, 11, 5.0) for uid in range(40)], "uid INT, position INT, pid INT, score DOUBLE")
